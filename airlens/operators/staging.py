@@ -154,27 +154,63 @@ def pad_province_code(code: Column) -> Column:
     return F.lpad(code, 2, "0")
 
 
+def _one_per_key(df: DataFrame, keys: list[str], ranked: list[str]) -> DataFrame:
+    """One row per key; conflicting rows resolve to the greatest ``ranked`` tuple (exact repeats collapse)."""
+    best = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranked])
+
+
+FORECAST_KEY = ["location_key", "forecast_issued_at_utc", "valid_at_utc", "source_name"]
+
+
 def stage_air_forecast(raw: DataFrame) -> DataFrame:
-    """Padded codes, lower-case pollutants, unit ``µg/m³``, non-null values, exact repeats once."""
-    return (
-        raw.where(F.col("value").isNotNull())
-        .select(
-            "location_key",
-            pad_province_code(F.col("province_code")).alias("province_code"),
-            "forecast_issued_at_utc",
-            "valid_at_utc",
-            F.lower(F.col("pollutant")).alias("pollutant"),
-            F.col("value").alias("concentration"),
-            F.lit(UGM3).alias("unit"),
-            "source_name",
-        )
-        .dropDuplicates()
+    """Padded codes, lower-case pollutants, unit ``µg/m³``, non-null values, one row per key.
+
+    Exact repeats collapse.  Rows that share a key but disagree on the value
+    resolve to the greatest value, so the key stays unique for serving and
+    verification.
+    """
+    rows = raw.where(F.col("value").isNotNull()).select(
+        "location_key",
+        pad_province_code(F.col("province_code")).alias("province_code"),
+        "forecast_issued_at_utc",
+        "valid_at_utc",
+        F.lower(F.col("pollutant")).alias("pollutant"),
+        F.col("value").alias("concentration"),
+        "source_name",
+    )
+    one = _one_per_key(rows, FORECAST_KEY + ["pollutant"], ["concentration", "province_code"])
+    return one.select(
+        "location_key",
+        "province_code",
+        "forecast_issued_at_utc",
+        "valid_at_utc",
+        "pollutant",
+        "concentration",
+        F.lit(UGM3).alias("unit"),
+        "source_name",
     )
 
 
+WEATHER_FORECAST_MEASURES = [
+    "temperature_c",
+    "apparent_temperature_c",
+    "relative_humidity_pct",
+    "precipitation_probability_pct",
+    "precipitation_mm",
+    "wind_speed_kmh",
+    "wind_direction_deg",
+    "uv_index",
+]
+
+
 def stage_weather_forecast(raw: DataFrame) -> DataFrame:
-    """Padded codes and unit-suffixed names; null measurements kept; exact repeats once."""
-    return raw.select(
+    """Padded codes and unit-suffixed names; null measurements kept; one row per key.
+
+    Exact repeats collapse; rows that share a key but disagree resolve to the
+    greatest tuple of measurements.
+    """
+    rows = raw.select(
         "location_key",
         pad_province_code(F.col("province_code")).alias("province_code"),
         "forecast_issued_at_utc",
@@ -188,7 +224,16 @@ def stage_weather_forecast(raw: DataFrame) -> DataFrame:
         F.col("wind_direction_10m").alias("wind_direction_deg"),
         "uv_index",
         "source_name",
-    ).dropDuplicates()
+    )
+    one = _one_per_key(rows, FORECAST_KEY, WEATHER_FORECAST_MEASURES + ["province_code"])
+    return one.select(
+        "location_key",
+        "province_code",
+        "forecast_issued_at_utc",
+        "valid_at_utc",
+        *WEATHER_FORECAST_MEASURES,
+        "source_name",
+    )
 
 
 def stage_station_model(raw: DataFrame) -> DataFrame:
