@@ -37,7 +37,7 @@ def _pair(
         "pollutant",
         F.col("observed_hour_utc").alias("valid_at_utc"),
         F.col("concentration").alias("_ref_value"),
-        F.lit(True).alias("_matched"),
+        F.col("concentration").isNotNull().alias("_matched"),
     ]
     if keep_unit:
         ref_cols.append(F.col("unit").alias("_ref_unit"))
@@ -45,12 +45,12 @@ def _pair(
     matched, pending, unmatched = states
     cutoff = _ts(as_of) - hours(cutoff_hours)
     status = (
-        F.when(F.col("_matched"), F.lit(matched))
+        F.when(F.coalesce(F.col("_matched"), F.lit(False)), F.lit(matched))
         .when(F.col("valid_at_utc") > cutoff, F.lit(pending))
         .otherwise(F.lit(unmatched))
     )
     lead = lead_hours(F.col("forecast_issued_at_utc"), F.col("valid_at_utc"))
-    diff = F.when(F.col("_matched"), F.col("concentration") - F.col("_ref_value"))
+    diff = F.col("concentration") - F.col("_ref_value")
     out = joined.select(
         "location_key",
         "pollutant",

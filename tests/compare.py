@@ -21,7 +21,7 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _normal(value):
-    if value is None or value is pd.NA:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
