@@ -8,8 +8,9 @@ the scale.  The sub-index is the linear interpolation on the segment, rounded
 half away from zero and clamped to 0..500; null, negative or unmatched input
 gives NULL.
 
-The expressions are built from these lists as a CASE chain, so a lookup costs
-no join or shuffle and stays inside whole-stage code generation.  Callers may
+The expressions are built from these lists as a CASE over segment bounds plus
+constant arrays, so a lookup costs no join or shuffle and stays inside
+whole-stage code generation.  Callers may
 pass their own tables.
 """
 
@@ -59,18 +60,25 @@ def segments(scale: str, breakpoints: dict | None = None):
 
 
 def sub_index(concentration: Column, scale: str, breakpoints: dict | None = None) -> Column:
-    """Integer sub-index of ``concentration`` on ``scale`` (NULL when out of scale)."""
-    expr = None
-    for bp_low, bp_high, aqi_low, aqi_high, top in segments(scale, breakpoints):
-        cond = concentration >= F.lit(bp_low)
-        if not top:
-            cond = cond & (concentration < F.lit(bp_high))
-        value = (F.lit(float(aqi_high - aqi_low)) / F.lit(bp_high - bp_low)) * (concentration - F.lit(bp_low)) + F.lit(
-            float(aqi_low)
-        )
-        clamped = F.least(F.greatest(F.round(value), F.lit(0.0)), F.lit(500.0)).cast("int")
-        expr = F.when(cond, clamped) if expr is None else expr.when(cond, clamped)
-    return F.when(concentration.isNull(), F.lit(None).cast("int")).otherwise(expr)
+    """Integer sub-index of ``concentration`` on ``scale`` (NULL when out of scale).
+
+    A short CASE picks the segment number; the segment's bounds come from
+    constant arrays, so the interpolation is written once per call and the
+    generated code stays small.
+    """
+    segs = segments(scale, breakpoints)
+    seg = None
+    for i, (_, bp_high, _, _, top) in enumerate(segs):
+        cond = F.lit(True) if top else concentration < F.lit(bp_high)
+        seg = F.when(cond, F.lit(i)) if seg is None else seg.when(cond, F.lit(i))
+    seg = F.when(concentration >= F.lit(segs[0][0]), seg)
+    bp_low = F.get(F.array(*[F.lit(s[0]) for s in segs]), seg)
+    bp_high = F.get(F.array(*[F.lit(s[1]) for s in segs]), seg)
+    aqi_low = F.get(F.array(*[F.lit(float(s[2])) for s in segs]), seg)
+    aqi_high = F.get(F.array(*[F.lit(float(s[3])) for s in segs]), seg)
+    value = (aqi_high - aqi_low) / (bp_high - bp_low) * (concentration - bp_low) + aqi_low
+    # greatest/least skip NULLs, so an unmatched value must stay NULL explicitly.
+    return F.when(seg.isNotNull(), F.least(F.greatest(F.round(value), F.lit(0.0)), F.lit(500.0)).cast("int"))
 
 
 def sub_index_by_pollutant(concentration: Column, pollutant: Column, breakpoints: dict | None = None) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions import scoring as SC
 from airlens.functions.calendar import hour_of, hours, lead_hours, local_wall_clock, minutes_between, round_half_away
-from airlens.operators.joins import broadcast_if_small, registry
+from airlens.operators.joins import broadcast_if_small, registry, with_scalars
 from airlens.operators.ordering import keep_keys, top_k, with_position
 
 FORECAST_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co")
@@ -312,7 +312,7 @@ def rank_locations(current: DataFrame, activity: str = "general", locations=())
     order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in keys]
     ranked = with_position(rows, [*order, F.col("location_key")], "_rank")
     any_exhausted = rows.agg(F.bool_or("is_forecast_horizon_exhausted").alias("_any_exhausted"))
-    out = ranked.crossJoin(F.broadcast(any_exhausted))
+    out = with_scalars(ranked, any_exhausted)
     return out.select(
         "location_key",
         "outdoor_score",
@@ -347,7 +347,7 @@ def serving_health(current: DataFrame, provinces: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_vintage_aligned")).cast("bigint").alias("mixed_vintage"),
     )
     registered = provinces.agg(F.count(F.lit(1)).cast("bigint").alias("registered"))
-    return registered.crossJoin(stats).select(
+    return with_scalars(registered, stats).select(
         "registered",
         "covered",
         "fresh",
@@ -410,7 +410,7 @@ def metric_bands(current: DataFrame, metric: str) -> DataFrame:
     """Band each location's current value; every row is marked expired when any row is exhausted."""
     value = F.col(METRIC_COLUMNS[metric]).cast("double")
     any_exhausted = current.agg(F.bool_or("is_forecast_horizon_exhausted").alias("_any"))
-    return current.crossJoin(F.broadcast(any_exhausted)).select(
+    return with_scalars(current, any_exhausted).select(
         "location_key",
         value.alias("value"),
         metric_band(value, metric).alias("band"),

@@ -46,24 +46,6 @@ def hourly_spine(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _nowcast_columns(lags: list[Column]) -> tuple[Column, Column, Column]:
-    """(recent_three_count, weight, value) from the current and 11 previous concentrations."""
-    present = [c.isNotNull().cast("int") for c in lags]
-    recent_three = (present[0] + present[1] + present[2]).cast("int")
-    lo, hi = F.least(*lags), F.greatest(*lags)
-    weight = F.greatest(F.coalesce(lo / F.when(hi != 0, hi), F.lit(1.0)), F.lit(0.5))
-    num = None
-    den = None
-    for i, c in enumerate(lags):
-        wi = F.pow(weight, F.lit(float(i)))
-        term_n = F.when(c.isNotNull(), wi * c).otherwise(F.lit(0.0))
-        term_d = F.when(c.isNotNull(), wi).otherwise(F.lit(0.0))
-        num = term_n if num is None else num + term_n
-        den = term_d if den is None else den + term_d
-    value = F.when(recent_three >= 2, num / den)
-    return recent_three, weight, value
-
-
 def nowcast(spine: DataFrame) -> DataFrame:
     """Gap-aware 12-hour Nowcast per series and hour, plus the trailing 8-hour mean inputs.
 
@@ -71,24 +53,46 @@ def nowcast(spine: DataFrame) -> DataFrame:
     the max is 0 or nothing is present); value = sum(w^i c_i) / sum(w^i) over
     present hours, NULL unless 2 of the latest 3 hours are present.  The same
     window pass also yields the 8-hour ozone mean, so the daily index needs no
-    second sort.
+    second sort.  Lags, then the weight, then the value are separate projections
+    so each is computed once per row.
     """
     w = _series_window()
     c = F.col("concentration")
-    lags = [c] + [F.lag(c, i).over(w) for i in range(1, NOWCAST_HOURS)]
-    recent_three, weight, value = _nowcast_columns(lags)
     frame8 = w.rowsBetween(-(OZONE_8H_HOURS - 1), 0)
-    readings = F.count(c).over(frame8).cast("int")
-    mean8 = F.avg(c).over(frame8)
-    return spine.select(
+    lagged = spine.select(
+        *SERIES,
+        "observed_hour_utc",
+        "concentration",
+        *[F.lag(c, i).over(w).alias(f"_c{i}") for i in range(1, NOWCAST_HOURS)],
+        F.count(c).over(frame8).cast("int").alias("readings_8h"),
+        F.avg(c).over(frame8).alias("_avg8"),
+    )
+    lags = [F.col("concentration")] + [F.col(f"_c{i}") for i in range(1, NOWCAST_HOURS)]
+    lo, hi = F.least(*lags), F.greatest(*lags)
+    present3 = lags[0].isNotNull().cast("int") + lags[1].isNotNull().cast("int") + lags[2].isNotNull().cast("int")
+    weighted = lagged.select(
+        "*",
+        present3.cast("int").alias("recent_three_count"),
+        F.greatest(F.coalesce(lo / F.when(hi != 0, hi), F.lit(1.0)), F.lit(0.5)).alias("nowcast_weight"),
+    )
+    weight = F.col("nowcast_weight")
+    num = None
+    den = None
+    for i, col in enumerate(lags):
+        wi = F.pow(weight, F.lit(float(i)))
+        term_n = F.when(col.isNotNull(), wi * col).otherwise(F.lit(0.0))
+        term_d = F.when(col.isNotNull(), wi).otherwise(F.lit(0.0))
+        num = term_n if num is None else num + term_n
+        den = term_d if den is None else den + term_d
+    return weighted.select(
         *SERIES,
         "observed_hour_utc",
         "concentration",
-        recent_three.alias("recent_three_count"),
-        weight.alias("nowcast_weight"),
-        value.alias("nowcast_concentration"),
-        readings.alias("readings_8h"),
-        F.when(readings >= OZONE_8H_MIN_READINGS, mean8).alias("mean_8h"),
+        "recent_three_count",
+        "nowcast_weight",
+        F.when(F.col("recent_three_count") >= 2, num / den).alias("nowcast_concentration"),
+        "readings_8h",
+        F.when(F.col("readings_8h") >= OZONE_8H_MIN_READINGS, F.col("_avg8")).alias("mean_8h"),
     )
 
 
