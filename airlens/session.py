@@ -54,3 +54,36 @@ def local_session(app_name: str = "airlens", cores: str = "*", shuffle_partition
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed before Pandas UDFs run).
+
+    The package is zipped into the shared checkpoint folder once per session
+    and added with ``addPyFile``, the way Spark distributes Python code to executors.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        local_dir = tempfile.mkdtemp(prefix="airlens-code-")
+    else:
+        local_dir = root.replace("file://", "")
+    target = os.path.join(local_dir, f"airlens-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))

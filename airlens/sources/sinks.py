@@ -109,3 +109,35 @@ def write_archive(envelopes: DataFrame, root: str) -> int:
     ).checkpoint(eager=True)
     rows.write.mode("append").partitionBy("source", "city", "ingestion_date").json(root)
     return rows.count()
+
+
+def replace_groups(
+    batch: DataFrame, path: str, group_cols: list[str], partition_col: str, groups: DataFrame | None = None
+) -> int:
+    """Replace whole groups: stored rows of the given groups are dropped and the batch's rows written in.
+
+    ``groups`` (group columns plus ``partition_col``) names the groups being
+    restated; by default those present in the batch.  Passing them explicitly
+    lets a recomputation remove groups that vanished.  Only the partitions of
+    those groups are rewritten.
+    """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    if groups is None:
+        groups = batch.select(*group_cols, partition_col).distinct()
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        touched_parts = groups.select(partition_col).distinct()
+        stored_touched = stored.join(broadcast_if_small(touched_parts), partition_col, "left_semi")
+        kept = stored_touched.join(groups.select(*group_cols).distinct(), group_cols, "left_anti")
+        combined = kept.unionByName(batch.select(*stored.columns))
+    else:
+        combined = batch
+    combined = combined.checkpoint(eager=True)
+    (
+        combined.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    return combined.count()
