@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions import scoring as SC
 from airlens.functions.calendar import hour_of, hours, lead_hours, local_wall_clock, minutes_between, round_half_away
-from airlens.operators.joins import broadcast_if_small, registry, with_scalars
+from airlens.operators.joins import keyed_by_place, registry, with_scalars
 from airlens.operators.ordering import keep_keys, top_k, with_position
 
 FORECAST_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co")
@@ -36,12 +36,12 @@ def _ts(value) -> Column:
 def newest_vintage(df: DataFrame, location: str = "location_key", issued: str = "forecast_issued_at_utc") -> DataFrame:
     """All rows of each location's greatest issue time.
 
-    The per-location maxima form a small key table that is broadcast (after a
-    size check) into a semi join, so the forecast rows are filtered in place
+    The per-location maxima form a key table with one row per place, which is
+    broadcast into a semi join, so the forecast rows are filtered in place
     without being shuffled.
     """
     newest = df.groupBy(location).agg(F.max(issued).alias(issued))
-    return df.join(broadcast_if_small(newest), [location, issued], "left_semi")
+    return df.join(keyed_by_place(newest), [location, issued], "left_semi")
 
 
 def latest_vintage(staged_air: DataFrame) -> DataFrame:

@@ -35,3 +35,14 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
     return df.withColumn("_one", F.lit(1)).join(right, "_one").drop("_one")
+
+
+def keyed_by_place(df: DataFrame) -> DataFrame:
+    """Broadcast a key table with one row per place (or place and pollutant).
+
+    Places are the registered provinces, their anchors and the monitored sites:
+    a registry, not a quantity that grows with the measurements, and pollutants
+    are a fixed list.  Such a table is small by construction, so it is
+    broadcast without a counting pass (which would compute its lineage twice).
+    """
+    return F.broadcast(df)

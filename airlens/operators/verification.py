@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.calendar import hour_of, hours, lead_band, lead_hours
 from airlens.operators.forecast import _ts
-from airlens.operators.joins import broadcast_if_small
+from airlens.operators.joins import keyed_by_place
 from airlens.operators.staging import UGM3
 
 
@@ -31,7 +31,7 @@ def _pair(
     keep_unit: bool,
 ) -> DataFrame:
     """Shared pairing: restrict to series the reference ever had, left-join the reference value at the valid hour."""
-    forecasts = staged_air.join(broadcast_if_small(_series(reference)), ["location_key", "pollutant"], "left_semi")
+    forecasts = staged_air.join(keyed_by_place(_series(reference)), ["location_key", "pollutant"], "left_semi")
     ref_cols = [
         F.col("city_key").alias("location_key"),
         "pollutant",
