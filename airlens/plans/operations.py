@@ -44,13 +44,26 @@ def relevant_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search lists for the stored place queries; geocoder hits attach to queries with the same folded text."""
+    """Search lists for the stored place queries.
+
+    Matched provinces and geocoder hits depend only on the folded query text,
+    so each list is built once per distinct text (hits attach to the text their
+    payload was requested for) and then handed to every query with that text;
+    no query-by-hit pairs are formed beyond the final ten rows.
+    """
     t = Tables(spark, data_dir)
-    matches = PC.match_provinces(t.place_queries, t.provinces)
+    queries = t.place_queries.select("query_id", fold_name(F.col("query")).alias("folded_query")).where(
+        F.col("folded_query") != ""
+    )
+    texts = queries.select("folded_query").distinct()
+    text_ids = texts.select(F.col("folded_query").alias("query"), F.col("folded_query").alias("query_id"))
+    matches = PC.match_provinces(text_ids.withColumn("query_id", F.col("query_id")), t.provinces)
     relevant = PC.relevant_places(geocoder_candidates(t.raw_payloads))
-    queries = t.place_queries.select("query_id", fold_name(F.col("query")).alias("_q")).where(F.col("_q") != "")
-    hits = relevant.withColumn("_q", fold_name(F.col("request_name"))).join(queries, "_q").drop("_q")
-    return PC.merge_places(matches, hits)
+    hits = relevant.withColumn("query_id", fold_name(F.col("request_name"))).join(
+        texts.withColumnRenamed("folded_query", "query_id"), "query_id", "left_semi"
+    )
+    lists = PC.merge_places(matches, hits).withColumnRenamed("query_id", "folded_query")
+    return queries.join(lists, "folded_query").drop("folded_query")
 
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
