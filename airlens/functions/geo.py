@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 EARTH_RADIUS_KM = 6371.0088
 VN_LAT = (7.0, 24.0)
@@ -19,7 +21,23 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def _format_key(lat: pd.Series, lon: pd.Series) -> pd.Series:
+    keys = [
+        f"custom_{a:.5f}_{b:.5f}".replace(".", "p").replace("-", "m") if pd.notna(a) and pd.notna(b) else None
+        for a, b in zip(lat, lon)
+    ]
+    return pd.Series(keys, dtype=object)
+
+
+_format_key_udf = F.pandas_udf(_format_key, StringType())
+
+
 def point_key(lat: Column, lon: Column) -> Column:
-    """``custom_<lat>_<lon>`` at 5 decimals, with ``.`` as ``p`` and ``-`` as ``m``."""
-    text = F.format_string("custom_%.5f_%.5f", lat, lon)
-    return F.translate(text, ".-", "pm")
+    """``custom_<lat>_<lon>`` at 5 decimals, with ``.`` as ``p`` and ``-`` as ``m``.
+
+    Rounding to 5 decimals must follow the exact binary value of the double
+    (14.912465 is stored just below ...465 and becomes 14.91246); Spark's
+    ``format_string`` rounds the shortest decimal text instead, so this small
+    formatting step runs as an Arrow-batched Pandas UDF.
+    """
+    return _format_key_udf(lat, lon)
