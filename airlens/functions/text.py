@@ -37,6 +37,12 @@ def _fold_table() -> tuple[str, str]:
 
 _FOLD_FROM, _FOLD_TO = _fold_table()
 
+# White space as Unicode defines it: ASCII white space, every space, line and
+# paragraph separator (no-break and ideographic spaces included, which
+# compatibility decomposition turns into plain spaces), the information
+# separators and the next-line control.
+WHITE_SPACE_RUN = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
+
 
 def fold_name(text: Column) -> Column:
     """Case-fold, map đ to d, strip accents, collapse white space and trim.
@@ -48,7 +54,7 @@ def fold_name(text: Column) -> Column:
     lowered = F.lower(text)
     folded = F.translate(lowered, _FOLD_FROM, _FOLD_TO)
     stripped = F.regexp_replace(folded, r"\p{M}+", "")
-    return F.trim(F.regexp_replace(stripped, r"\s+", " "))
+    return F.trim(F.regexp_replace(stripped, WHITE_SPACE_RUN, " "))
 
 
 def fold_python(text: str | None) -> str:
