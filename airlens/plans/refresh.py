@@ -26,6 +26,7 @@ from airlens.operators import verification as V
 from airlens.operators.forecast import newest_vintage
 from airlens.operators.joins import with_scalars
 from airlens.plans import defaults as D
+from airlens.session import checkpoint_root
 from airlens.sources import payloads as PL
 from airlens.sources.archive import ARCHIVE_COLUMNS, archive_identity
 from airlens.sources.sinks import append_rows, export_table, merge_by_key, scratch_dir, write_archive
@@ -99,7 +100,10 @@ def run_forecast_refresh(spark: SparkSession, data_dir: str, warehouse: str, as_
     _store(FC.current_conditions(serving, as_of), paths["current_conditions"])
     _store(FC.contiguous_windows(serving, as_of), paths["contiguous_windows"])
     _store(FC.best_hours(serving, as_of, D.TOP_K), paths["best_hours"])
-    hourly = H.city_hourly(S.stage_measurements(t.air_quality_hourly), S.stage_weather(t.weather_hourly))
+    # Verification reads the city hours twice (the set of observed series and the values at each
+    # valid hour); a checkpoint in the shared folder computes them from the raw readings once.
+    checkpoint_root(spark)
+    hourly = H.city_hourly(S.stage_measurements(t.air_quality_hourly), S.stage_weather(t.weather_hourly)).checkpoint()
     verification = _store(V.verify_forecast(air, hourly, as_of, D.VERIFICATION_CUTOFF_HOURS), paths["verify_forecast"])
     _store(V.station_discrepancy(verification, D.MIN_PAIRS), paths["station_discrepancy"])
     checks = {
