@@ -18,10 +18,6 @@ from airlens.operators.joins import keyed_by_place
 from airlens.operators.staging import UGM3
 
 
-def _series(hourly: DataFrame) -> DataFrame:
-    return hourly.select(F.col("city_key").alias("location_key"), "pollutant").distinct()
-
-
 def _pair(
     staged_air: DataFrame,
     reference: DataFrame,
@@ -30,18 +26,29 @@ def _pair(
     states: tuple[str, str, str],
     keep_unit: bool,
 ) -> DataFrame:
-    """Shared pairing: restrict to series the reference ever had, left-join the reference value at the valid hour."""
-    forecasts = staged_air.join(keyed_by_place(_series(reference)), ["location_key", "pollutant"], "left_semi")
+    """Shared pairing: restrict to series the reference ever had, left-join the reference value at the valid hour.
+
+    The series set and the values come from one projection with the same
+    not-null keys, so both branches plan the same reference subtree and Spark
+    reuses its exchange instead of building the reference twice.
+    """
     ref_cols = [
         F.col("city_key").alias("location_key"),
         "pollutant",
         F.col("observed_hour_utc").alias("valid_at_utc"),
         F.col("concentration").alias("_ref_value"),
-        F.col("concentration").isNotNull().alias("_matched"),
     ]
     if keep_unit:
         ref_cols.append(F.col("unit").alias("_ref_unit"))
-    joined = forecasts.join(reference.select(*ref_cols), ["location_key", "pollutant", "valid_at_utc"], "left")
+    keyed = reference.where(
+        F.col("city_key").isNotNull() & F.col("pollutant").isNotNull() & F.col("observed_hour_utc").isNotNull()
+    ).select(*ref_cols)
+    series = keyed.groupBy("location_key", "pollutant").agg(
+        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(keyed.columns[2:])]
+    ).select("location_key", "pollutant")
+    forecasts = staged_air.join(keyed_by_place(series), ["location_key", "pollutant"], "left_semi")
+    values = keyed.withColumn("_matched", F.col("_ref_value").isNotNull())
+    joined = forecasts.join(values, ["location_key", "pollutant", "valid_at_utc"], "left")
     matched, pending, unmatched = states
     cutoff = _ts(as_of) - hours(cutoff_hours)
     status = (
