@@ -13,6 +13,8 @@ from airlens.session import checkpoint_root
 #: Bits of a packed value that hold the position; a Spark string has fewer words than this allows.
 POSITION_BITS = 30
 LAST_POSITION = (1 << POSITION_BITS) - 1
+#: Stands for a missing doc_id while documents are joined to their neighbours.
+NO_ID = -(1 << 63)
 
 
 def _once(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -108,13 +110,18 @@ def edited_fingerprints(docs: DataFrame, gram: int = 3, window: int = 8) -> Data
     text serves as next.  Null texts count as empty, and a row without doc_id has an empty next document.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.join(neighbours(texts), "doc_id", "left")
+    # A key that is never null keeps Spark from filtering one of the two uses of ``placed``, so both read one shuffle.
+    keyed = texts.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
+    placed = keyed.join(neighbours(texts).withColumnRenamed("doc_id", "key"), "key", "left")
     heads = (
-        placed.where("previous_id IS NOT NULL")
-        .select(
-            F.col("previous_id").alias("head_of"),
-            F.struct(
-                F.expr("substring(text, 1, CAST(previous_chars DIV 4 AS INT))").alias("head"), hashes_of(F.col("text"), gram, window).alias("hashes")
+        placed.select(
+            F.coalesce("previous_id", F.lit(NO_ID)).alias("head_of"),
+            F.when(
+                F.col("previous_id").isNotNull(),
+                F.struct(
+                    F.expr("substring(text, 1, CAST(previous_chars DIV 4 AS INT))").alias("head"),
+                    hashes_of(F.col("text"), gram, window).alias("hashes"),
+                ),
             ).alias("next"),
         )
         .groupBy("head_of")
@@ -122,8 +129,8 @@ def edited_fingerprints(docs: DataFrame, gram: int = 3, window: int = 8) -> Data
     )
     chars = F.char_length("text")
     kept = F.expr("substring(text, 1, char_length(text) - CAST(char_length(text) DIV 4 AS INT))")
-    paired = placed.join(heads, placed.doc_id == heads.head_of, "left").select(
-        "doc_id",
+    paired = placed.join(heads, placed.key == heads.head_of, "left").select(
+        F.when(F.col("key") != NO_ID, F.col("key")).alias("doc_id"),
         "text",
         F.concat(kept, F.coalesce(F.expr("substring(next.head, 1, CAST(char_length(text) DIV 4 AS INT))"), F.lit(""))).alias("edited"),
         F.coalesce("next.hashes", F.array().cast("array<bigint>")).alias("next_hashes"),
