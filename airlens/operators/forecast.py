@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions import scoring as SC
 from airlens.functions.calendar import hour_of, hours, lead_hours, local_wall_clock, minutes_between, round_half_away
-from airlens.operators.joins import keyed_by_place, registry, with_scalars
+from airlens.operators.joins import registry, with_scalars
 from airlens.operators.ordering import keep_keys, top_k, with_position
 
 FORECAST_POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co")
@@ -41,7 +41,7 @@ def newest_vintage(df: DataFrame, location: str = "location_key", issued: str =
     without being shuffled.
     """
     newest = df.groupBy(location).agg(F.max(issued).alias(issued))
-    return df.join(keyed_by_place(newest), [location, issued], "left_semi")
+    return df.join(newest, [location, issued], "left_semi")
 
 
 def latest_vintage(staged_air: DataFrame) -> DataFrame:

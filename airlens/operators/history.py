@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.calendar import local_wall_clock, utc_date, with_calendars
+from airlens.operators.joins import with_scalars
 from airlens.operators.ordering import keep_keys, with_position
 from airlens.operators.staging import UGM3
 
@@ -179,6 +180,16 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def in_dates(day: Column, start, end) -> Column:
+    """Whether a date lies in an inclusive range; a side that is None is open."""
+    test = F.lit(True)
+    if start is not None:
+        test = test & (day >= F.lit(_as_date(start)))
+    if end is not None:
+        test = test & (day <= F.lit(_as_date(end)))
+    return test
+
+
 def history_slice(
     hourly: DataFrame,
     start,
@@ -189,15 +200,16 @@ def history_slice(
 ) -> DataFrame:
     """City-hour rows in an inclusive UTC date range for the chosen cities (none chosen gives none).
 
-    ``cities`` is a list of city keys or a DataFrame with a ``city_key`` column.
+    ``cities`` is a list of city keys, a DataFrame with a ``city_key`` column, or None for all.  A start or end of
+    None leaves that side open.
     """
-    day = utc_date("observed_hour_utc")
-    cond = day.between(F.lit(_as_date(start)), F.lit(_as_date(end)))
+    cond = in_dates(utc_date("observed_hour_utc"), start, end)
     if pollutant is not None:
         cond = cond & (F.col("pollutant") == pollutant)
     if source_type is not None:
         cond = cond & (F.col("source_type") == source_type)
-    return keep_keys(hourly.where(cond), "city_key", cities)
+    rows = hourly.where(cond)
+    return rows if cities is None else keep_keys(rows, "city_key", cities)
 
 
 def history_summary(slice_df: DataFrame) -> DataFrame:
@@ -215,11 +227,11 @@ def coverage_grid(hourly: DataFrame, start, end, cities: Sequence[str] = (), sou
 
     The (location, day) grid is generated from the selected locations and a date
     sequence, then left-joined to the counted hours; with no selection it uses
-    the locations present in the slice.
+    the locations present in the slice.  A start or end of None stands for the
+    first or last day in the slice.
     """
-    start_d, end_d = _as_date(start), _as_date(end)
     day = utc_date("observed_hour_utc")
-    rows = hourly.where(day.between(F.lit(start_d), F.lit(end_d)))
+    rows = hourly.where(in_dates(day, start, end))
     if source_type is not None:
         rows = rows.where(F.col("source_type") == source_type)
     counted = rows.groupBy("city_key", day.alias("data_date_utc")).agg(
@@ -230,8 +242,11 @@ def coverage_grid(hourly: DataFrame, start, end, cities: Sequence[str] = (), sou
         locations = spark.createDataFrame([(c,) for c in dict.fromkeys(cities)], "city_key string")
     else:
         locations = rows.select("city_key").distinct()
-    days = F.explode(F.sequence(F.lit(start_d), F.lit(end_d), F.expr("INTERVAL 1 DAY")))
-    grid = locations.select("city_key", days.alias("data_date_utc"))
+    first = F.min("data_date_utc") if start is None else F.lit(_as_date(start))
+    last = F.max("data_date_utc") if end is None else F.lit(_as_date(end))
+    bounds = counted.agg(first.alias("_first"), last.alias("_last"))
+    days = F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY")))
+    grid = with_scalars(locations, bounds).select("city_key", days.alias("data_date_utc"))
     out = grid.join(counted, ["city_key", "data_date_utc"], "left")
     present = F.coalesce(F.col("hours_present"), F.lit(0)).cast("bigint")
     return out.select(

@@ -244,17 +244,19 @@ def aqi_daily(nowcast_df: DataFrame, breakpoints: dict | None = None) -> DataFra
 def published_aqi(daily: DataFrame, start, end, cities, source_type: str) -> DataFrame:
     """Publishable, non-null daily rows for chosen cities and business dates, newest first.
 
-    ``cities`` is a list of city keys (empty gives no rows) or a DataFrame of them.
+    ``cities`` is a list of city keys (empty gives no rows), a DataFrame of them, or None for all.  A start or end
+    of None leaves that side open.
     """
-    from airlens.operators.history import _as_date
+    from airlens.operators.history import in_dates
 
     rows = daily.where(
         F.col("is_publishable")
         & F.col("aqi_daily").isNotNull()
         & (F.col("source_type") == source_type)
-        & F.col("data_date_vn").between(F.lit(_as_date(start)), F.lit(_as_date(end)))
+        & in_dates(F.col("data_date_vn"), start, end)
     )
-    rows = keep_keys(rows, "city_key", cities)
+    if cities is not None:
+        rows = keep_keys(rows, "city_key", cities)
     return rows.select("city_key", "source_type", "data_date_vn", "aqi_daily", "dominant_pollutant").orderBy(
         F.col("data_date_vn").desc(), "city_key"
     )

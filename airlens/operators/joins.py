@@ -1,26 +1,10 @@
-"""Join helpers with an explicit size guard for broadcasting."""
+"""Joins with registries and one-row aggregates, whose size is fixed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a derived key table may have and still be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The check runs a bounded count (``limit(max_rows + 1)``), so it stops early on
-    a large input.  Use it for key tables derived from the data (one row per
-    location, per series), whose size is small but not fixed.
-    """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def registry(df: DataFrame) -> DataFrame:
     """Broadcast a registry-sized dimension (provinces: one row per province)."""
@@ -35,14 +19,3 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
     return df.withColumn("_one", F.lit(1)).join(right, "_one").drop("_one")
-
-
-def keyed_by_place(df: DataFrame) -> DataFrame:
-    """Broadcast a key table with one row per place (or place and pollutant).
-
-    Places are the registered provinces, their anchors and the monitored sites:
-    a registry, not a quantity that grows with the measurements, and pollutants
-    are a fixed list.  Such a table is small by construction, so it is
-    broadcast without a counting pass (which would compute its lineage twice).
-    """
-    return F.broadcast(df)

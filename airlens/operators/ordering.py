@@ -3,6 +3,8 @@
 ``with_position`` numbers rows 1..n in a total order without moving all rows
 into one task: a range-partitioned sort, a per-partition row count (one row
 per partition), and an offset added to each row's index within its partition.
+The sorted rows are checkpointed once, because a second sort may cut its ranges
+elsewhere and then the counts would not fit the rows.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.session import checkpoint_root
+
 _PARTITION_SHIFT = 33
 _INDEX_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n following ``order``; pass enough keys to make the order total."""
-    ided = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    ided = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_row_id"), _PARTITION_SHIFT)
     counts = ided.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total of the earlier partitions.

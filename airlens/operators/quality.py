@@ -310,17 +310,17 @@ def check_sample_gate(
         underlying = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         s = summary.join(underlying, keys, "left")
         any_mean = F.lit(False)
-        all_null = F.lit(True)
+        some_null = F.lit(False)
         for m in means:
             any_mean = any_mean | F.col(m).isNotNull()
-            all_null = all_null & F.col(m).isNull()
+            some_null = some_null | F.col(m).isNull()
         state_sum = None
         for c in states:
             state_sum = F.col(c) if state_sum is None else state_sum + F.col(c)
         paired = F.col(paired_col)
         checks = {
             "published_below_floor": any_mean & (paired < min_pairs),
-            "withheld_above_floor": all_null & (paired >= min_pairs) & (paired > 0),
+            "withheld_above_floor": some_null & (paired >= min_pairs) & (paired > 0),
             "counts_mismatch": state_sum != F.coalesce(F.col("_rows"), F.lit(0)),
         }
         for reason, cond in checks.items():

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from airlens.functions.calendar import hour_of, hours, lead_band, lead_hours
 from airlens.operators.forecast import _ts
-from airlens.operators.joins import keyed_by_place
 from airlens.operators.staging import UGM3
 
 
@@ -46,7 +45,7 @@ def _pair(
     series = keyed.groupBy("location_key", "pollutant").agg(
         *[F.count(c).alias(f"_n{i}") for i, c in enumerate(keyed.columns[2:])]
     ).select("location_key", "pollutant")
-    forecasts = staged_air.join(keyed_by_place(series), ["location_key", "pollutant"], "left_semi")
+    forecasts = staged_air.join(series, ["location_key", "pollutant"], "left_semi")
     values = keyed.withColumn("_matched", F.col("_ref_value").isNotNull())
     joined = forecasts.join(values, ["location_key", "pollutant", "valid_at_utc"], "left")
     matched, pending, unmatched = states

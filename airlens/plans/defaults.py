@@ -10,8 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 AS_OF = dt.datetime(2025, 4, 1, 0, 30, tzinfo=dt.timezone.utc)
-HISTORY_START = dt.date(2025, 1, 1)
-HISTORY_END = dt.date(2025, 3, 31)
 VERIFICATION_CUTOFF_HOURS = 168
 MIN_PAIRS = 30
 TOP_K = 5

@@ -85,14 +85,10 @@ def aqi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.aqi_daily(nowcast_frame(spark, data_dir)).drop("category")
 
 
-def _all_cities(hourly: DataFrame) -> DataFrame:
-    return hourly.select("city_key").distinct()
-
-
 def published_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishable observed daily index over the whole history for every city present."""
     daily = X.aqi_daily(nowcast_frame(spark, data_dir))
-    return X.published_aqi(daily, D.HISTORY_START, D.HISTORY_END, daily.select("city_key").distinct(), "observed")
+    return X.published_aqi(daily, None, None, None, "observed")
 
 
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +101,7 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed coverage per city present and UTC day of the whole history range."""
-    return H.coverage_grid(city_hours(spark, data_dir), D.HISTORY_START, D.HISTORY_END, (), "observed")
+    return H.coverage_grid(city_hours(spark, data_dir), None, None, (), "observed")
 
 
 def data_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +111,7 @@ def data_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 summary of the observed history for every city present."""
     hourly = city_hours(spark, data_dir)
-    sliced = H.history_slice(hourly, D.HISTORY_START, D.HISTORY_END, _all_cities(hourly), "pm25", "observed")
+    sliced = H.history_slice(hourly, None, None, None, "pm25", "observed")
     return H.history_summary(sliced)
 
 

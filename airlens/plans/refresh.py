@@ -9,7 +9,6 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -278,21 +277,18 @@ def run_export_history(spark: SparkSession, data_dir: str, out_dir: str, start,
     """Export the city-hour mart for an inclusive UTC date slice as CSV (header) and JSON lines (explicit nulls)."""
     t = Tables(spark, data_dir)
     hourly = H.city_hourly(S.stage_measurements(t.air_quality_hourly), S.stage_weather(t.weather_hourly))
-    day = utc_date("observed_hour_utc")
-    rows = hourly.where(day.between(F.lit(_date(start)), F.lit(_date(end)))).select(
+    rows = H.history_slice(hourly, start, end, None).select(
         "city_key", "pollutant", "unit", "source_name", "source_type",
         F.col("observed_hour_utc").alias("observed_at_utc"), "concentration",
-    ).orderBy("observed_at_utc", "city_key", "pollutant", "unit", "source_name", "source_type")
+    )
     stored = _store(rows, f"{out_dir}/rows")
-    export_table(stored, f"{out_dir}/csv", "csv")
-    export_table(stored, f"{out_dir}/json", "json")
+    # Files keep the order of the sort that writes them; rows read back from a table have none.
+    oldest_first = stored.orderBy("observed_at_utc", "city_key", "pollutant", "unit", "source_name", "source_type")
+    export_table(oldest_first, f"{out_dir}/csv", "csv")
+    export_table(oldest_first, f"{out_dir}/json", "json")
     return stored
 
 
-def _date(d) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
-
-
 def run_archive(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Give payloads their archive identity and write the created envelopes once under their keys."""
     ident = archive_identity(payloads)
@@ -313,7 +309,7 @@ def deploy_prune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_export_history(spark, data_dir, scratch_dir(spark, "export"), D.HISTORY_START, D.HISTORY_END)
+    return run_export_history(spark, data_dir, scratch_dir(spark, "export"), None, None)
 
 
 def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,14 @@ gives the same files; one writer per table at a time.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from airlens.operators.joins import broadcast_if_small
 from airlens.session import checkpoint_root
+from airlens.sources.tables import path_exists
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -50,7 +49,7 @@ def merge_by_key(
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = batch.select(partition_col).distinct()
-        stored_touched = stored.join(broadcast_if_small(touched), partition_col, "left_semi")
+        stored_touched = stored.join(touched, partition_col, "left_semi")
         combined = stored_touched.unionByName(batch.select(*stored.columns))
     else:
         combined = batch
@@ -93,12 +92,9 @@ def write_archive(envelopes: DataFrame, root: str) -> int:
     """
     spark = envelopes.sparkSession
     new = envelopes
-    if os.path.exists(root) or "://" in root:
-        try:
-            stored = spark.read.json(root).select("archive_key")
-            new = envelopes.join(stored, "archive_key", "left_anti")
-        except AnalysisException:
-            pass
+    if path_exists(spark, root):
+        stored = spark.read.schema("archive_key string").json(root)
+        new = envelopes.join(stored, "archive_key", "left_anti")
     rows = new.select(
         "archive_key",
         F.col("source").alias("source"),
@@ -128,7 +124,7 @@ def replace_groups(
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         touched_parts = groups.select(partition_col).distinct()
-        stored_touched = stored.join(broadcast_if_small(touched_parts), partition_col, "left_semi")
+        stored_touched = stored.join(touched_parts, partition_col, "left_semi")
         kept = stored_touched.join(groups.select(*group_cols).distinct(), group_cols, "left_anti")
         combined = kept.unionByName(batch.select(*stored.columns))
     else:

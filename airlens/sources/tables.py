@@ -8,8 +8,6 @@ result still reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -83,6 +81,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file system has the path, wherever the path lies."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def schema_of(name: str) -> StructType:
     """The declared schema of a raw table."""
     return StructType.fromDDL(SCHEMAS[name])
@@ -97,7 +101,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     use_utc(spark)
     path = table_path(data_dir, name)
     schema = schema_of(name)
-    if optional and "://" not in path and not os.path.exists(path):
+    if optional and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airlens.operators.alerts import decide_rows
-from airlens.operators.joins import broadcast_if_small
 from airlens.session import ship_package
 from airlens.sources.tables import schema_of
 
@@ -63,7 +62,7 @@ def _cooldown_state(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 def decisions_with_cooldown(snapshots: DataFrame, rules: DataFrame, as_of) -> DataFrame:
     """Decision rows (stream or batch) with the cooldown applied per rule through keyed state."""
     ship_package(snapshots.sparkSession)
-    joined = snapshots.join(broadcast_if_small(rules), ["location_key", "metric"], "inner")
+    joined = snapshots.join(rules, ["location_key", "metric"], "inner")
     decided = decide_rows(joined, as_of).select(
         "subscription_id", "location_key", "metric", "valid_at_utc", "fetched_at_utc", "value", "decision",
         "alert_key", "cooldown_minutes",

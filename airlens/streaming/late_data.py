@@ -18,7 +18,6 @@ from airlens.functions.calendar import hour_of, utc_date
 from airlens.operators import history as H
 from airlens.operators import staging as S
 from airlens.operators import verification as V
-from airlens.operators.joins import broadcast_if_small
 from airlens.sources.sinks import merge_by_key, replace_groups
 from airlens.sources.tables import Tables, schema_of
 
@@ -53,10 +52,10 @@ def reconcile_batch(batch: DataFrame, data_dir: str, warehouse: str, as_of, cuto
     touched = batch.select("city_key", hour_of("observed_at_utc").alias("observed_hour_utc")).distinct()
     raw = spark.read.parquet(raw_path).drop("observed_date")
     raw_touched = raw.join(
-        broadcast_if_small(touched), [raw.city_key == touched.city_key,
+        touched, [raw.city_key == touched.city_key,
                                       hour_of(raw.observed_at_utc) == touched.observed_hour_utc], "left_semi"
     )
-    weather = S.stage_weather(tables.weather_hourly).join(broadcast_if_small(touched), ["city_key", "observed_hour_utc"],
+    weather = S.stage_weather(tables.weather_hourly).join(touched, ["city_key", "observed_hour_utc"],
                                                           "left_semi")
     restated = H.city_hourly(S.stage_measurements(raw_touched), weather).withColumn(
         "observed_date", utc_date("observed_hour_utc")
@@ -70,10 +69,10 @@ def reconcile_batch(batch: DataFrame, data_dir: str, warehouse: str, as_of, cuto
     ).distinct()
     hourly = spark.read.parquet(hourly_path).drop("observed_date")
     forecasts = S.stage_air_forecast(tables.air_quality_forecast_hourly).join(
-        broadcast_if_small(series), ["location_key", "pollutant"], "left_semi"
+        series, ["location_key", "pollutant"], "left_semi"
     )
     hourly_series = hourly.join(
-        broadcast_if_small(series.withColumnRenamed("location_key", "city_key")), ["city_key", "pollutant"], "left_semi"
+        series.withColumnRenamed("location_key", "city_key"), ["city_key", "pollutant"], "left_semi"
     )
     verified = V.verify_forecast(forecasts, hourly_series, as_of, cutoff_hours).select(*VERIFICATION_COLUMNS)
     replace_groups(verified, verify_path, ["location_key", "pollutant"], "location_key")

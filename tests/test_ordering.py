@@ -22,6 +22,16 @@ def test_positions_follow_the_total_order_across_partitions(spark):
     assert sorted((r["position"], r["id"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(expected)]
 
 
+def test_every_row_is_numbered_once_when_rows_are_wide(spark):
+    n = 300_000
+    rows = spark.range(n, numPartitions=9).select(
+        (F.col("id") * 7919 % 1000).alias("score"), "id", F.sha2(F.col("id").cast("string"), 256).alias("extra")
+    )
+    got = with_position(rows, [F.col("score"), F.col("id")])
+    figures = got.agg(F.count("*"), F.count_distinct("id"), F.count_distinct("position"), F.min("position"), F.max("position"))
+    assert tuple(figures.first()) == (n, n, n, 1, n)
+
+
 def test_top_k_per_group_and_key_filters(spark):
     rows = [(g, i, float((i * 7) % 5)) for g in ("a", "b", "c") for i in range(20)]
     df = spark.createDataFrame(rows, "g string, i int, s double")
