@@ -116,8 +116,10 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     ``max_bits`` of the other.  Each anchor compares its residents with its visitors.  A fingerprint has at most 2,080
     others within two bits, so pairs stay proportional to the distinct fingerprints.
     """
-    homes = at_anchors(prints, 0).withColumnRenamed("fingerprint", "b")
-    visits = at_anchors(prints, max_bits).withColumnRenamed("fingerprint", "a")
+    # Fingerprints are small, but each grows sixtyfold: a fixed number of partitions keeps Spark from merging them into few tasks.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    homes = at_anchors(spread, 0).withColumnRenamed("fingerprint", "b")
+    visits = at_anchors(spread, max_bits).withColumnRenamed("fingerprint", "a")
     return visits.join(homes, "anchor").where(f"a < b AND bit_count(a ^ b) <= {int(max_bits)}").select("a", "b")
 
 
