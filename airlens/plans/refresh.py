@@ -1,4 +1,4 @@
-"""Jobs that write tables: history and forecast refreshes, payload ingest, deploy copies, exports, archive.
+"""Jobs that write tables: history and forecast refreshes, deploy copies, exports, archive.
 
 Each ``run_*`` function takes explicit input and output folders.  Marts are
 written and read back, so later marts and the data checks read stored tables
@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.functions.calendar import utc_date
 from airlens.operators import forecast as FC
 from airlens.operators import history as H
 from airlens.operators import index as X
@@ -26,9 +25,8 @@ from airlens.operators.forecast import newest_vintage
 from airlens.operators.joins import with_scalars
 from airlens.plans import defaults as D
 from airlens.session import checkpoint_root
-from airlens.sources import payloads as PL
 from airlens.sources.archive import ARCHIVE_COLUMNS, archive_identity
-from airlens.sources.sinks import append_rows, export_table, merge_by_key, scratch_dir, write_archive
+from airlens.sources.sinks import export_table, scratch_dir, write_archive
 from airlens.sources.tables import Tables
 
 
@@ -51,25 +49,36 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _report(spark: SparkSession, warehouse: str, found: dict[str, int], fatal: bool) -> None:
+    """Store how many rows each check found, and whether the build failed for it."""
+    rows = [(name, n, fatal and n > 0) for name, n in found.items()]
+    _store(spark.createDataFrame(rows, "check_name string, violations long, failed boolean"), f"{warehouse}/check_report")
+
+
 def run_history_refresh(spark: SparkSession, data_dir: str, warehouse: str) -> BuildResult:
     """Rebuild the history marts from the raw tables and run the history data checks.
 
     Raw schemas are conformed on read (absent columns NULL, absent optional
-    tables empty).  A rerun overwrites the same marts with the same rows.
+    tables empty).  A rerun overwrites the same marts with the same rows.  What
+    the checks find is stored in ``check_report``; the marts stay as built.
     """
     t = Tables(spark, data_dir)
     paths = {name: f"{warehouse}/{name}" for name in (
-        "stage_measurements", "city_hourly", "nowcast", "aqi_hourly", "aqi_daily",
+        "stage_measurements", "stage_weather", "stage_station_model", "stage_runs",
+        "city_hourly", "nowcast", "aqi_hourly", "aqi_daily",
         "daily_coverage", "flagged_quarantine", "run_facts",
     )}
     measurements = _store(S.stage_measurements(t.air_quality_hourly), paths["stage_measurements"])
-    hourly = _store(H.city_hourly(measurements, S.stage_weather(t.weather_hourly)), paths["city_hourly"])
+    weather = _store(S.stage_weather(t.weather_hourly), paths["stage_weather"])
+    _store(S.stage_station_model(t.air_quality_at_station_hourly), paths["stage_station_model"])
+    runs = _store(S.stage_runs(t.pipeline_runs), paths["stage_runs"])
+    hourly = _store(H.city_hourly(measurements, weather), paths["city_hourly"])
     nowcast = _store(X.nowcast(X.hourly_spine(hourly)), paths["nowcast"])
     hourly_index = _store(X.aqi_hourly(nowcast), paths["aqi_hourly"])
     daily_index = _store(X.aqi_daily(nowcast), paths["aqi_daily"])
     coverage = _store(H.daily_coverage(hourly), paths["daily_coverage"])
     _store(H.flagged_quarantine(measurements), paths["flagged_quarantine"])
-    _store(R.run_facts(S.stage_runs(t.pipeline_runs)), paths["run_facts"])
+    _store(R.run_facts(runs), paths["run_facts"])
     checks = {
         "check_flag_exclusion": Q.check_flag_exclusion(measurements, hourly),
         "check_nowcast": Q.check_nowcast(nowcast),
@@ -78,6 +87,7 @@ def run_history_refresh(spark: SparkSession, data_dir: str, warehouse: str) -> B
         "check_volume": Q.check_volume(coverage),
     }
     violations = {name: df.count() for name, df in checks.items()}
+    _report(spark, warehouse, violations, fatal=True)
     output = daily_index.select(
         "city_key", "source_name", "source_type", "data_date_vn", "aqi_daily", "dominant_pollutant", "is_publishable"
     )
@@ -111,143 +121,9 @@ def run_forecast_refresh(spark: SparkSession, data_dir: str, warehouse: str, as_
     }
     output = serving.select("location_key", "valid_at_utc", "air_forecast_issued_at_utc", "outdoor_score")
     # Mixed vintages and uncovered provinces are reported but do not fail the build.
-    return BuildResult(output, paths, {}, {name: df.count() for name, df in checks.items()})
-
-
-def observed_rows(payloads: DataFrame) -> DataFrame:
-    """Sensor-hour payloads joined to their selected station: observed history rows with station position."""
-    sensors = PL.select_sensors(payloads)
-    hours = PL.decode_sensor_hours(payloads).join(
-        PL.valid_of(payloads, PL.SOURCE_SENSOR_HOURS).select("object_key"), "object_key", "left_semi"
-    )
-    meta = payloads.select(
-        "object_key", PL.parse_instant(F.col("metadata.ingestion_timestamp_utc")).alias("ingested_at_utc")
-    )
-    joined = hours.join(meta, "object_key").join(
-        sensors.select("sensor_id", "city_key", "station_id", "station_name", "station_latitude", "station_longitude",
-                       F.col("pollutant").alias("sensor_pollutant")),
-        "sensor_id",
-    )
-    return joined.select(
-        "city_key",
-        F.col("station_id").cast("string").alias("station_id"),
-        "station_name",
-        "sensor_id",
-        F.coalesce(F.col("pollutant"), F.col("sensor_pollutant")).alias("pollutant"),
-        "unit",
-        "observed_at_utc",
-        "value",
-        "flagged",
-        "station_latitude",
-        "station_longitude",
-        F.lit(None).cast("double").alias("grid_latitude"),
-        F.lit(None).cast("double").alias("grid_longitude"),
-        F.lit("openaq").alias("source_name"),
-        F.lit("observed").alias("source_type"),
-        "ingested_at_utc",
-        "object_key",
-    )
-
-
-HISTORY_KEY = ["city_key", "station_id", "pollutant", "observed_at_utc", "source_name"]
-ORDER = ["ingested_at_utc", "object_key"]
-
-
-def run_history_ingest(spark: SparkSession, payloads: DataFrame, warehouse: str, run_id: str = "manual") -> dict:
-    """Validate, decode and merge history payloads into the warehouse, then append an audit row.
-
-    Rejected payloads are kept with their reason; modeled air, weather and
-    observed sensor rows are upserted by natural key, so replaying a batch or a
-    restarted run adds nothing.
-    """
-    checked = PL.validate_payloads(payloads)
-    append_rows(checked.where(~F.col("is_valid")).select("object_key", "kind", "reject_reason", "metadata"),
-                f"{warehouse}/rejected_payloads")
-    modeled = PL.history_rows(payloads).select(
-        "city_key", "station_id", F.lit(None).cast("string").alias("station_name"),
-        F.lit(None).cast("bigint").alias("sensor_id"), "pollutant", "unit", "observed_at_utc", "value",
-        F.lit(False).alias("flagged"), F.lit(None).cast("double").alias("station_latitude"),
-        F.lit(None).cast("double").alias("station_longitude"), "grid_latitude", "grid_longitude",
-        "source_name", "source_type", "ingested_at_utc", "object_key",
-    )
-    air = modeled.unionByName(observed_rows(payloads)).withColumn("observed_date", utc_date("observed_at_utc"))
-    air_rows = merge_by_key(air, f"{warehouse}/air_quality_hourly", HISTORY_KEY, ORDER, "observed_date")
-    weather = _weather_with_order(payloads)
-    weather_rows = merge_by_key(weather, f"{warehouse}/weather_hourly", ["city_key", "observed_at_utc"], ORDER,
-                                "observed_date")
-    audit = _audit_row(spark, checked, run_id, "historical", weather_rows, air_rows)
-    append_rows(audit, f"{warehouse}/pipeline_runs")
-    return {"air_quality_hourly": air_rows, "weather_hourly": weather_rows}
-
-
-def _weather_with_order(payloads: DataFrame) -> DataFrame:
-    rows = PL._hourly_rows(PL.valid_of(payloads, PL.SOURCE_WEATHER), PL.WEATHER_VARIABLES)
-    return rows.select(
-        "city_key",
-        F.col("time_utc").alias("observed_at_utc"),
-        *PL.WEATHER_VARIABLES,
-        "grid_latitude",
-        "grid_longitude",
-        F.lit("open_meteo").alias("source_name"),
-        "ingested_at_utc",
-        "object_key",
-        utc_date("time_utc").alias("observed_date"),
-    )
-
-
-def run_forecast_ingest(spark: SparkSession, payloads: DataFrame, warehouse: str, run_id: str = "manual") -> dict:
-    """Validate, decode and merge forecast payloads, keeping every vintage, then append an audit row."""
-    checked = PL.validate_payloads(payloads)
-    append_rows(checked.where(~F.col("is_valid")).select("object_key", "kind", "reject_reason", "metadata"),
-                f"{warehouse}/rejected_payloads")
-    air = PL.forecast_rows(payloads).withColumn("issued_date", utc_date("forecast_issued_at_utc"))
-    air_rows = merge_by_key(
-        air, f"{warehouse}/air_quality_forecast_hourly",
-        ["location_key", "forecast_issued_at_utc", "valid_at_utc", "source_name", "pollutant"], ORDER, "issued_date",
-    )
-    wrows = PL._hourly_rows(PL.valid_of(payloads, PL.SOURCE_WEATHER_FORECAST), PL.WEATHER_FORECAST_VARIABLES)
-    weather = wrows.select(
-        F.col("city_key").alias("location_key"),
-        F.col("ingested_at_utc").alias("forecast_issued_at_utc"),
-        F.col("time_utc").alias("valid_at_utc"),
-        *PL.WEATHER_FORECAST_VARIABLES,
-        "grid_latitude",
-        "grid_longitude",
-        F.lit("open_meteo").alias("source_name"),
-        "ingested_at_utc",
-        "object_key",
-        utc_date("ingested_at_utc").alias("issued_date"),
-    )
-    weather_rows = merge_by_key(
-        weather, f"{warehouse}/weather_forecast_hourly",
-        ["location_key", "forecast_issued_at_utc", "valid_at_utc", "source_name"], ORDER, "issued_date",
-    )
-    audit = _audit_row(spark, checked, run_id, "forecast", weather_rows, air_rows)
-    append_rows(audit, f"{warehouse}/pipeline_runs")
-    return {"air_quality_forecast_hourly": air_rows, "weather_forecast_hourly": weather_rows}
-
-
-def _audit_row(spark: SparkSession, checked: DataFrame, run_id: str, pipeline: str, weather_rows: int,
-               air_rows: int) -> DataFrame:
-    """One audit row for a run over the checked payloads: PARTIAL when some location failed."""
-    outcomes = R.payload_outcomes(checked).withColumn("run_id", F.lit(run_id))
-    audit = R.run_audit(outcomes)
-    return audit.select(
-        "run_id",
-        F.to_date(F.col("finished_at_utc")).alias("data_date"),
-        F.lit(pipeline).alias("pipeline_name"),
-        "status",
-        "requested_location_count",
-        "succeeded_location_count",
-        "failed_location_count",
-        "raw_objects",
-        F.lit(weather_rows).cast("int").alias("weather_rows"),
-        F.lit(air_rows).cast("int").alias("air_rows"),
-        "error_category",
-        "error_summary",
-        "started_at_utc",
-        "finished_at_utc",
-    )
+    report = {name: df.count() for name, df in checks.items()}
+    _report(spark, warehouse, report, fatal=False)
+    return BuildResult(output, paths, {}, report)
 
 
 def run_deploy_prune(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -35,6 +35,9 @@ SOURCE_SENSOR_HOURS = "openaq_sensor_hours"
 SOURCE_LOCATIONS = "openaq_locations"
 SOURCE_GEOCODER = "open_meteo_geocoding"
 
+HISTORY_SOURCES = (SOURCE_MODEL_AIR, SOURCE_WEATHER, SOURCE_LOCATIONS, SOURCE_SENSOR_HOURS)
+FORECAST_SOURCES = (SOURCE_AIR_FORECAST, SOURCE_WEATHER_FORECAST)
+
 HOURLY_VARIABLES: dict[str, tuple[str, ...]] = {
     SOURCE_MODEL_AIR: MODEL_AIR_VARIABLES,
     SOURCE_AIR_FORECAST: AIR_FORECAST_VARIABLES,
@@ -224,44 +227,33 @@ def pollutants_to_long(wide: DataFrame, columns: dict[str, str], keep: list[str]
     )
 
 
+def weather_rows(payloads: DataFrame) -> DataFrame:
+    """Valid weather-history payloads as one wide row per payload element."""
+    rows = _hourly_rows(valid_of(payloads, SOURCE_WEATHER), WEATHER_VARIABLES)
+    return rows.withColumnRenamed("time_utc", "observed_at_utc").withColumn("source_name", F.lit("open_meteo"))
+
+
+def weather_forecast_rows(payloads: DataFrame) -> DataFrame:
+    """Valid weather-forecast payloads as one wide row per payload element, stamped with the issue time."""
+    rows = _hourly_rows(valid_of(payloads, SOURCE_WEATHER_FORECAST), WEATHER_FORECAST_VARIABLES)
+    return rows.withColumnsRenamed({"city_key": "location_key", "time_utc": "valid_at_utc"}).withColumns(
+        {"forecast_issued_at_utc": F.col("ingested_at_utc"), "source_name": F.lit("open_meteo")}
+    )
+
+
 def decode_weather_history(payloads: DataFrame) -> DataFrame:
     """Valid weather-history payloads to one wide row per city and hour (latest payload wins)."""
-    rows = _hourly_rows(valid_of(payloads, SOURCE_WEATHER), WEATHER_VARIABLES).withColumnRenamed(
-        "time_utc", "observed_at_utc"
-    )
-    merged = latest_payload_wins(rows, ["city_key", "observed_at_utc"])
+    merged = latest_payload_wins(weather_rows(payloads), ["city_key", "observed_at_utc"])
     return merged.select(
-        "city_key",
-        "observed_at_utc",
-        *WEATHER_VARIABLES,
-        "grid_latitude",
-        "grid_longitude",
-        F.lit("open_meteo").alias("source_name"),
+        "city_key", "observed_at_utc", *WEATHER_VARIABLES, "grid_latitude", "grid_longitude", "source_name"
     )
 
 
 def decode_weather_forecast(payloads: DataFrame) -> DataFrame:
     """Valid weather-forecast payloads to one wide row per location, issue time and valid hour."""
-    rows = _hourly_rows(valid_of(payloads, SOURCE_WEATHER_FORECAST), WEATHER_FORECAST_VARIABLES)
-    rows = rows.select(
-        F.col("city_key").alias("location_key"),
-        F.col("ingested_at_utc").alias("forecast_issued_at_utc"),
-        F.col("time_utc").alias("valid_at_utc"),
-        "ingested_at_utc",
-        "object_key",
-        *WEATHER_FORECAST_VARIABLES,
-        "grid_latitude",
-        "grid_longitude",
-    )
-    merged = latest_payload_wins(rows, ["location_key", "forecast_issued_at_utc", "valid_at_utc"])
-    return merged.select(
-        "location_key",
-        "forecast_issued_at_utc",
-        "valid_at_utc",
-        *WEATHER_FORECAST_VARIABLES,
-        "grid_latitude",
-        "grid_longitude",
-    )
+    keys = ["location_key", "forecast_issued_at_utc", "valid_at_utc"]
+    merged = latest_payload_wins(weather_forecast_rows(payloads), keys)
+    return merged.select(*keys, *WEATHER_FORECAST_VARIABLES, "grid_latitude", "grid_longitude")
 
 
 def _parsed(payloads: DataFrame, source: str, schema: str) -> DataFrame:
@@ -269,27 +261,49 @@ def _parsed(payloads: DataFrame, source: str, schema: str) -> DataFrame:
     return rows.select("object_key", "metadata", F.from_json("response", schema).alias("_r"))
 
 
-def decode_sensor_hours(payloads: DataFrame) -> DataFrame:
-    """Sensor-hour results to observed rows timed at the period start (valued, timed results only)."""
+def sensor_readings(payloads: DataFrame) -> DataFrame:
+    """Sensor-hour results timed at the period start, with their payload's city and ingestion time.
+
+    Results without a value or a start are left out.
+    """
     parsed = _parsed(payloads, SOURCE_SENSOR_HOURS, SENSOR_HOURS_SCHEMA)
-    rows = parsed.select(
+    rows = parsed.select("object_key", "metadata", F.explode("_r.results").alias("r"))
+    start = F.col("r.period.datetimeFrom.utc")
+    return rows.where(F.col("r.value").isNotNull() & start.isNotNull()).select(
         "object_key",
         F.col("metadata.api_request_parameters")["sensor_id"].try_cast("bigint").alias("sensor_id"),
-        F.explode("_r.results").alias("r"),
+        parse_instant(start).alias("observed_at_utc"),
+        F.lower(F.col("r.parameter.name")).alias("pollutant"),
+        F.coalesce(F.col("r.parameter.units"), F.lit("unknown")).alias("unit"),
+        F.col("r.value").alias("value"),
+        F.coalesce(F.col("r.flagInfo.hasFlags"), F.lit(False)).alias("flagged"),
+        F.col("metadata.city_key").alias("city_key"),
+        parse_instant(F.col("metadata.ingestion_timestamp_utc")).alias("ingested_at_utc"),
     )
-    start = F.col("r.period.datetimeFrom.utc")
-    return (
-        rows.where(F.col("r.value").isNotNull() & start.isNotNull())
-        .select(
-            "object_key",
-            "sensor_id",
-            parse_instant(start).alias("observed_at_utc"),
-            F.lower(F.col("r.parameter.name")).alias("pollutant"),
-            F.coalesce(F.col("r.parameter.units"), F.lit("unknown")).alias("unit"),
-            F.col("r.value").alias("value"),
-            F.coalesce(F.col("r.flagInfo.hasFlags"), F.lit(False)).alias("flagged"),
-        )
-        .distinct()
+
+
+def decode_sensor_hours(payloads: DataFrame) -> DataFrame:
+    """Sensor-hour results to observed rows timed at the period start (valued, timed results only)."""
+    return sensor_readings(payloads).drop("city_key", "ingested_at_utc").distinct()
+
+
+def sensor_stations(payloads: DataFrame) -> DataFrame:
+    """The station of every listed sensor, selected for its city or not; repeated listings stay."""
+    parsed = _parsed(payloads, SOURCE_LOCATIONS, LOCATIONS_SCHEMA).select(
+        "object_key",
+        parse_instant(F.col("metadata.ingestion_timestamp_utc")).alias("ingested_at_utc"),
+        F.explode("_r.results").alias("s"),
+    )
+    lat, lon = _finite_double(F.col("s.coordinates.latitude")), _finite_double(F.col("s.coordinates.longitude"))
+    both = lat.isNotNull() & lon.isNotNull()
+    return parsed.select("*", F.explode("s.sensors.id").alias("sensor_id")).where("sensor_id IS NOT NULL").select(
+        "sensor_id",
+        F.col("s.id").cast("string").alias("station_id"),
+        F.col("s.name").alias("station_name"),
+        F.when(both, lat).alias("station_latitude"),
+        F.when(both, lon).alias("station_longitude"),
+        "ingested_at_utc",
+        "object_key",
     )
 
 

@@ -35,36 +35,41 @@ def current_versions(df: DataFrame, keys: list[str], order_cols: list[str]) -> D
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*order_cols, *others]]).select(*df.columns)
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """Stored rows in the partitions that ``batch`` has rows in; Spark reads no other partition.
+
+    The driver receives one value per touched partition, fewer than it lists to open the table.
+    """
+    values = [row[0] for row in batch.select(partition_col).distinct().collect()]
+    chosen = F.col(partition_col).isin([value for value in values if value is not None])
+    return stored.where(chosen | F.col(partition_col).isNull() if None in values else chosen)
+
+
 def merge_by_key(
     batch: DataFrame, path: str, keys: list[str], order_cols: list[str], partition_col: str
-) -> int:
-    """Upsert ``batch`` into the Parquet table at ``path``; returns the number of rows written.
+) -> DataFrame:
+    """Upsert ``batch`` into the Parquet table at ``path``; returns the batch's rows that are now current.
 
     Rows are partitioned on ``partition_col`` (for example a UTC date); only the
-    partitions present in the batch are rewritten.
+    partitions present in the batch are rewritten.  Merging the same batch again
+    changes nothing and returns the same rows.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    batch = batch.withColumn(partition_col, F.col(partition_col))
+    combined = batch.withColumn("_from_batch", F.lit(True))
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = batch.select(partition_col).distinct()
-        stored_touched = stored.join(touched, partition_col, "left_semi")
-        combined = stored_touched.unionByName(batch.select(*stored.columns))
-    else:
-        combined = batch
-    merged = current_versions(combined, keys, order_cols).checkpoint(eager=True)
+        combined = combined.checkpoint()
+        stored = spark.read.parquet(path).withColumn("_from_batch", F.lit(False))
+        combined = touched_partitions(stored, combined, partition_col).unionByName(combined)
+    merged = current_versions(combined, keys, order_cols).checkpoint()
     (
-        merged.write.mode("overwrite")
+        merged.drop("_from_batch")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    return merged.count()
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+    return merged.where("_from_batch").drop("_from_batch")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -123,8 +128,7 @@ def replace_groups(
         groups = batch.select(*group_cols, partition_col).distinct()
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
-        touched_parts = groups.select(partition_col).distinct()
-        stored_touched = stored.join(touched_parts, partition_col, "left_semi")
+        stored_touched = touched_partitions(stored, groups, partition_col)
         kept = stored_touched.join(groups.select(*group_cols).distinct(), group_cols, "left_anti")
         combined = kept.unionByName(batch.select(*stored.columns))
     else:

@@ -103,7 +103,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     schema = schema_of(name)
     if optional and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 class Tables:

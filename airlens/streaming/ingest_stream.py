@@ -1,7 +1,7 @@
 """The payload archive as a stream: each new payload is validated, decoded and merged.
 
 A file stream over the archived payload table feeds ``foreachBatch``; every
-micro-batch runs the same idempotent upserts as the batch ingest and appends
+micro-batch runs the same idempotent upserts as the batch ingest and writes
 its own audit row.  Because the upserts are keyed, arrival order, repeated
 payloads and a replay after a restart from the checkpoint leave the same
 tables.
@@ -9,16 +9,19 @@ tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.plans import refresh
+from airlens.plans import ingest
+from airlens.session import use_utc
 from airlens.sources import payloads as PL
-from airlens.sources.tables import schema_of
+from airlens.sources.tables import Tables, schema_of
+
 
-HISTORY_SOURCES = (PL.SOURCE_MODEL_AIR, PL.SOURCE_WEATHER, PL.SOURCE_LOCATIONS, PL.SOURCE_SENSOR_HOURS)
-FORECAST_SOURCES = (PL.SOURCE_AIR_FORECAST, PL.SOURCE_WEATHER_FORECAST)
+LOG = logging.getLogger(__name__)
 
 
 def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
@@ -32,18 +35,26 @@ def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     )
 
 
-def ingest_batch(batch: DataFrame, epoch_id: int, warehouse: str) -> None:
-    """Merge one micro-batch of payloads into the warehouse tables, with an audit row per pipeline."""
-    spark = batch.sparkSession
+def ingest_batch(batch: DataFrame, epoch_id: int, provinces: DataFrame, warehouse: str) -> None:
+    """Merge one micro-batch of payloads into the warehouse tables, with an audit row per pipeline.
+
+    A batch without any valid payload is audited as failed and doesn't stop the stream.
+    """
+    spark, run_id = batch.sparkSession, f"stream-{epoch_id}"
+    kinds = F.col("metadata.source")
     batch = batch.persist()
+    jobs = (
+        (PL.HISTORY_SOURCES, lambda rows: ingest.run_history_ingest(spark, rows, warehouse, run_id)),
+        (PL.FORECAST_SOURCES, lambda rows: ingest.run_forecast_ingest(spark, rows, provinces, warehouse, run_id)),
+    )
     try:
-        kinds = F.col("metadata.source")
-        history = batch.where(kinds.isin(*HISTORY_SOURCES))
-        forecast = batch.where(kinds.isin(*FORECAST_SOURCES))
-        if not history.isEmpty():
-            refresh.run_history_ingest(spark, history, warehouse, run_id=f"stream-{epoch_id}")
-        if not forecast.isEmpty():
-            refresh.run_forecast_ingest(spark, forecast, warehouse, run_id=f"stream-{epoch_id}")
+        for sources, job in jobs:
+            rows = batch.where(kinds.isin(*sources))
+            if not rows.isEmpty():
+                try:
+                    job(rows)
+                except ingest.NothingIngested as reason:
+                    LOG.warning("%s", reason)
     finally:
         batch.unpersist()
 
@@ -51,15 +62,17 @@ def ingest_batch(batch: DataFrame, epoch_id: int, warehouse: str) -> None:
 def start_ingest_stream(
     spark: SparkSession,
     folder: str,
+    provinces: DataFrame,
     warehouse: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it drains what is there and stops."""
+    use_utc(spark)
     writer = (
         payload_stream(spark, folder, file_glob)
-        .writeStream.foreachBatch(lambda df, epoch: ingest_batch(df, epoch, warehouse))
+        .writeStream.foreachBatch(lambda df, epoch: ingest_batch(df, epoch, provinces, warehouse))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -68,8 +81,6 @@ def start_ingest_stream(
 
 def ingested_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     """The merged history (modeled) and forecast rows of a warehouse, side by side with a ``kind`` column."""
-    from airlens.plans.ingest import ingest_union
-
-    history = spark.read.parquet(f"{warehouse}/air_quality_hourly").where(F.col("source_type") == "modeled")
-    forecast = spark.read.parquet(f"{warehouse}/air_quality_forecast_hourly")
-    return ingest_union(history, forecast)
+    tables = Tables(spark, warehouse)
+    history = tables.air_quality_hourly.where(F.col("source_type") == "modeled")
+    return ingest.ingest_union(history, tables.air_quality_forecast_hourly)

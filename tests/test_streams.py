@@ -37,15 +37,15 @@ def test_ingest_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     wh, ck = str(tmp_path / "wh"), str(tmp_path / "ck")
     for i, p in enumerate(parts[:2]):
         spark.read.parquet(p).write.parquet(f"{incoming}/batch{i}")
-    IS.start_ingest_stream(spark, incoming, wh, ck, file_glob="*.parquet").awaitTermination()
+    IS.start_ingest_stream(spark, incoming, Tables(spark, sf001).provinces, wh, ck, file_glob="*.parquet").awaitTermination()
     # After a stop: the rest arrives, plus a repeated copy of the first file.
     spark.read.parquet(parts[2]).write.parquet(f"{incoming}/batch2")
     spark.read.parquet(parts[0]).write.parquet(f"{incoming}/batch3")
-    IS.start_ingest_stream(spark, incoming, wh, ck, file_glob="*.parquet").awaitTermination()
+    IS.start_ingest_stream(spark, incoming, Tables(spark, sf001).provinces, wh, ck, file_glob="*.parquet").awaitTermination()
     streamed = IS.ingested_rows(spark, wh)
     batch = ingest.ingest_union(ingest.history_ingest(spark, sf001), ingest.forecast_ingest(spark, sf001))
     _same(streamed, batch, batch.columns)
-    audit = spark.read.parquet(f"{wh}/pipeline_runs")
+    audit = Tables(spark, wh).pipeline_runs
     assert audit.count() >= 4
 
 

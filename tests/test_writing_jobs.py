@@ -3,42 +3,79 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from airlens.operators import forecast as FC
+from airlens.operators import staging as S
+from airlens.operators.quality import check_run_audit
 from airlens.plans import history as hist
 from airlens.plans import ingest
 from airlens.plans import refresh
-from airlens.sources.tables import Tables
+from airlens.sources import payloads as PL
+from airlens.sources.tables import Tables, schema_of
 
 
-def test_history_ingest_is_idempotent(spark, sf001, tmp_path):
-    payloads = Tables(spark, sf001).raw_payloads
-    wh = str(tmp_path / "wh")
-    first = refresh.run_history_ingest(spark, payloads, wh, run_id="r1")
-    second = refresh.run_history_ingest(spark, payloads, wh, run_id="r1")
-    assert first == second
-    stored = spark.read.parquet(f"{wh}/air_quality_hourly")
-    modeled = stored.where(F.col("source_type") == "modeled")
-    assert modeled.count() == ingest.history_ingest(spark, sf001).count()
-    assert stored.groupBy("city_key", "station_id", "pollutant", "observed_at_utc", "source_name").count().where(
-        "count > 1").count() == 0
-    assert spark.read.parquet(f"{wh}/weather_hourly").count() == ingest.decode_weather_history(spark, sf001).count()
-    audit = spark.read.parquet(f"{wh}/pipeline_runs")
-    assert audit.count() == 2
-    assert {r.status for r in audit.collect()} <= {"SUCCESS", "PARTIAL", "FAILED"}
-    rejected = spark.read.parquet(f"{wh}/rejected_payloads")
-    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
-
-
-def test_forecast_ingest_keeps_vintages(spark, sf001, tmp_path):
-    payloads = Tables(spark, sf001).raw_payloads
-    wh = str(tmp_path / "wh")
-    refresh.run_forecast_ingest(spark, payloads, wh)
-    refresh.run_forecast_ingest(spark, payloads.union(payloads), wh)
-    stored = spark.read.parquet(f"{wh}/air_quality_forecast_hourly")
-    assert stored.count() == ingest.forecast_ingest(spark, sf001).count()
-    vintages = stored.select("location_key", "forecast_issued_at_utc").distinct().count()
-    assert vintages == payloads.where(F.col("metadata.source") == "open_meteo_air_quality_forecast").count()
+def _rows(df):
+    return sorted(df.drop("loaded_date").toPandas().astype(str).itertuples(index=False, name=None))
+
+
+def test_ingest_feeds_serving_and_a_replay_changes_nothing(spark, sf001, tmp_path):
+    source, wh = Tables(spark, sf001), str(tmp_path / "wh")
+
+    def load():
+        kind = F.col("metadata.source")
+        history = source.raw_payloads.where(kind.isin(*PL.HISTORY_SOURCES))
+        forecasts = source.raw_payloads.where(kind.isin(*PL.FORECAST_SOURCES))
+        counts = [ingest.run_history_ingest(spark, history, wh, "r1"),
+                  ingest.run_forecast_ingest(spark, forecasts.union(forecasts), source.provinces, wh, "r1")]
+        names = ("air_quality_hourly", "weather_hourly", "air_quality_forecast_hourly", "weather_forecast_hourly",
+                 "pipeline_runs", "rejected_payloads")
+        return counts, {name: _rows(spark.read.parquet(f"{wh}/{name}.parquet")) for name in names}
+
+    first = load()
+    assert load() == first
+    stored = Tables(spark, wh)
+    assert stored.weather_hourly.count() == ingest.decode_weather_history(spark, sf001).count()
+    vintages = stored.air_quality_forecast_hourly.select("location_key", "forecast_issued_at_utc").distinct()
+    assert vintages.count() == PL.valid_of(source.raw_payloads, PL.SOURCE_AIR_FORECAST).select("metadata.city_key", "metadata.ingestion_timestamp_utc").distinct().count()
+    served = FC.serving_forecast(S.stage_air_forecast(stored.air_quality_forecast_hourly),
+                                 S.stage_weather_forecast(stored.weather_forecast_hourly), source.provinces)
+    assert served.count() > 0
+    assert stored.pipeline_runs.count() == 2
+    assert check_run_audit(S.stage_runs(stored.pipeline_runs)).count() == 0
+    assert refresh.run_history_refresh(spark, wh, str(tmp_path / "marts")).output.count() > 0
+
+
+def _payload(key, source, response, **parameters):
+    """A made-up archived payload of one city."""
+    meta = {"source": source, "city_key": "hue", "requested_at": "2025-01-02T00:00:00Z",
+            "ingestion_timestamp_utc": f"2025-01-02T00:00:0{key}Z", "api_request_parameters": parameters}
+    return key, meta, json.dumps(response)
+
+
+def test_readings_find_their_station_in_any_order(spark, tmp_path):
+    start = {"datetimeFrom": {"utc": "2025-01-01T03:00:00Z"}}
+    hours = _payload("1", PL.SOURCE_SENSOR_HOURS, {"results": [
+        {"value": 12.5, "parameter": {"name": "pm25", "units": "µg/m³"}, "period": start}]}, sensor_id="7")
+    old, new = (_payload(key, PL.SOURCE_LOCATIONS, {"results": [
+        {"id": 3, "name": name, "coordinates": {"latitude": "16.4", "longitude": "107.5"},
+         "sensors": [{"id": 7, "parameter": {"name": "pm25"}}]}]}) for key, name in (("2", "Old name"), ("3", "New name")))
+    orders = {"together": [[hours, old, new]], "readings first": [[hours], [old], [new]], "stations first": [[new], [old], [hours]]}
+    for label, batches in orders.items():
+        wh = str(tmp_path / label.replace(" ", "-"))
+        for at, batch in enumerate(batches):
+            ingest.run_history_ingest(spark, spark.createDataFrame(batch, schema_of("raw_payloads")), wh, f"run-{at}")
+        rows = Tables(spark, wh).air_quality_hourly.select("city_key", "station_id", "station_name", "value").collect()
+        assert [tuple(row) for row in rows] == [("hue", "3", "New name", 12.5)], label
+
+
+def test_run_without_valid_payload_is_audited_and_raises(spark, tmp_path):
+    broken = spark.createDataFrame([("1", {"source": PL.SOURCE_WEATHER, "city_key": "hue"}, "no json")], schema_of("raw_payloads"))
+    with pytest.raises(ingest.NothingIngested):
+        ingest.run_history_ingest(spark, broken, str(tmp_path), "r1")
+    assert Tables(spark, str(tmp_path)).pipeline_runs.first().status == "FAILED"
+    assert spark.read.parquet(f"{tmp_path}/rejected_payloads.parquet").first().reject_reason == "not_json"
 
 
 def test_history_refresh_writes_marts(spark, sf001, tmp_path):
@@ -49,6 +86,8 @@ def test_history_refresh_writes_marts(spark, sf001, tmp_path):
     stored = spark.read.parquet(result.tables["city_hourly"])
     assert stored.count() == hist.city_hourly(spark, sf001).count()
     assert set(result.violations) >= {"check_flag_exclusion", "check_nowcast", "check_aqi_scale"}
+    report = {row.check_name: row.violations for row in spark.read.parquet(f"{wh}/check_report").collect()}
+    assert report == result.violations
     again = refresh.run_history_refresh(spark, sf001, wh)
     assert again.output.count() == first_count
 
