@@ -12,7 +12,12 @@ def bounded_sample(rows: DataFrame, key: str, group: str | None, most: int) -> D
 
     ``rows`` should hold few, narrow columns; texts are better joined to the sample afterwards.
     """
-    order = Window.partitionBy(group or F.lit(0)).orderBy(F.xxhash64(key), key)
+    place = F.xxhash64(key)
+    if group is None:
+        # Rows in twice the wanted share of the hash's range are enough, and few for the last sort at any size.
+        share = 2 * most / max(1, rows.count())
+        return rows.where(place / F.lit(2.0**64) + 0.5 <= share).orderBy(place, key).limit(most)
+    order = Window.partitionBy(group).orderBy(place, key)
     return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).drop("_place")
 
 
