@@ -20,7 +20,7 @@ MARK = "▁"
 #: A marked word: the blanks before it and what follows up to the next blank; a line break stands alone.
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 #: Words whose pieces a Python worker remembers, and bytes of text that it encodes at once.
-REMEMBERED, SLICE_BYTES = 1_000_000, 4 << 20
+REMEMBERED, SLICE_BYTES = 400_000, 1 << 20
 
 
 def _ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
@@ -45,10 +45,13 @@ class Vocabulary:
     merges: bool
     #: Every ending of a piece, with the piece's id if it is one itself, else -1.
     endings: dict[str, int] = field(default_factory=dict)
-    _apart: dict[tuple[str, str], bool] = field(default_factory=dict)
+    #: The piece of each id.
+    spelled: dict[int, str] = field(default_factory=dict)
+    _apart: dict[int, bool] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.endings = {piece[at:]: -1 for piece in self.pieces for at in range(len(piece))} | self.pieces
+        self.spelled = {at: piece for piece, at in self.pieces.items()}
 
     def merged(self, text: str) -> list[str]:
         """Cut a short text by merging the best-scored neighbours, leftmost first."""
@@ -59,22 +62,27 @@ class Vocabulary:
                 return parts
             parts[-best[1] : 2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        """Whether ``right`` may follow ``left``, or begin a word if ``left`` is empty, in a merging model."""
-        pair = left, right
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether piece ``right`` may follow ``left`` in a merging model.
+
+        -1 on the left stands for the beginning of a word or a character unknown to the model, which nothing merges with.
+        """
+        pair = (left + 1) * len(self.scores) + right
         if (known := self._apart.get(pair)) is None:
             if len(self._apart) > REMEMBERED:
                 self._apart.clear()
-            known = self._apart[pair] = self.merged(left + right) == ([left, right] if left else [right])
+            parts = [self.spelled[at] for at in (left, right) if at >= 0]
+            known = self._apart[pair] = self.merged("".join(parts)) == parts
         return known
 
     def cut(self, words: list[str]) -> dict[str, list[str]]:
         """Cut sorted distinct words into pieces, keeping the forward pass of the prefix shared with the word before.
 
-        Sorted words visit their trie depth-first.  At each end of a prefix stand its best score and its last piece.
+        Sorted words visit their trie depth-first.  At each end of a prefix stand its best score, and where its last
+        piece begins and which it is.
         """
         found, before = {}, ""
-        state: list[tuple[float, str]] = [(0.0, "")]
+        state: list[tuple[float, int, int]] = [(0.0, 0, -1)]
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del state[shared + 1 :]
@@ -82,28 +90,27 @@ class Vocabulary:
                 state.append(self._last_piece(word, end, state))
             parts, end = [], len(word)
             while end:
-                parts.append(state[end][1])
-                end -= len(parts[-1])
+                start = state[end][1]
+                parts.append(word[start:end])
+                end = start
             found[word], before = parts[::-1], word
         return found
 
-    def _last_piece(self, word: str, end: int, state: list[tuple[float, str]]) -> tuple[float, str]:
-        """Score and last piece of the prefix that ends at ``end``; a character unknown to the model stands alone."""
-        choices = []
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            at = self.endings.get(piece)
-            if at is None:
-                break
+    def _last_piece(self, word: str, end: int, state: list[tuple[float, int, int]]) -> tuple[float, int, int]:
+        """Score, start and id of the last piece of the prefix that ends at ``end``; an unknown character stands alone, as -1."""
+        piece_at, start = self.endings.get, end - 1
+        choices = [(start, self.pieces.get(word[start], -1))]
+        while start and (at := piece_at(word[start - 1 : end])) is not None:
+            start -= 1
             if at >= 0:
-                choices.append((start, piece, at))
-        if not choices or choices[0][0] < end - 1:
-            choices.insert(0, (end - 1, word[end - 1 : end], -1))
+                choices.append((start, at))
         if self.merges:
-            for start, piece, _ in reversed(choices):
-                if self.stay_apart(state[start][1], piece):
-                    return 0.0, piece
-        return max((state[start][0] + (self.scores[at] if at >= 0 else -1e6), piece) for start, piece, at in choices)
+            while len(choices) > 1:  # the longest that may stand there; if no other may, the single character does
+                start, at = choices.pop()
+                if self.stay_apart(state[start][2], at):
+                    return 0.0, start, at
+            return 0.0, *choices[0]
+        return max((state[start][0] + (self.scores[at] if at >= 0 else -1e6), start, at) for start, at in choices)
 
     def ids(self, parts: list[str]) -> list[int]:
         """Ids of pieces; a character without a piece is spelled in bytes."""
