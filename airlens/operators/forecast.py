@@ -36,19 +36,20 @@ def _ts(value) -> Column:
 def newest_vintage(df: DataFrame, location: str = "location_key", issued: str = "forecast_issued_at_utc") -> DataFrame:
     """All rows of each location's greatest issue time.
 
-    The per-location maxima form a key table with one row per place, which is
-    broadcast into a semi join, so the forecast rows are filtered in place
-    without being shuffled.
+    The per-location maxima form a key table with one row per place, small
+    enough for Spark to broadcast.  Works on raw rows too: choosing the vintage
+    before staging keeps the older ones out of the deduplication.
     """
     newest = df.groupBy(location).agg(F.max(issued).alias(issued))
     return df.join(newest, [location, issued], "left_semi")
 
 
+VINTAGE_COLUMNS = ["location_key", "province_code", "forecast_issued_at_utc", "valid_at_utc", "pollutant", "concentration"]
+
+
 def latest_vintage(staged_air: DataFrame) -> DataFrame:
     """Air rows of each location's newest vintage."""
-    return newest_vintage(staged_air).select(
-        "location_key", "province_code", "forecast_issued_at_utc", "valid_at_utc", "pollutant", "concentration"
-    )
+    return newest_vintage(staged_air).select(*VINTAGE_COLUMNS)
 
 
 def pivot_pollutants(air: DataFrame) -> DataFrame:
@@ -68,11 +69,14 @@ def serving_forecast(staged_air: DataFrame, staged_weather: DataFrame, provinces
     newest weather vintage left-joined on location and valid hour.  Both issue
     times are kept, with their null-safe equality as ``is_vintage_aligned``.
     """
-    air = pivot_pollutants(latest_vintage(staged_air)).withColumnRenamed(
-        "forecast_issued_at_utc", "air_forecast_issued_at_utc"
-    )
+    return serve_vintage(newest_vintage(staged_air), newest_vintage(staged_weather), provinces)
+
+
+def serve_vintage(vintage_air: DataFrame, vintage_weather: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Serving rows from staged rows that hold one vintage per location."""
+    air = pivot_pollutants(vintage_air).withColumnRenamed("forecast_issued_at_utc", "air_forecast_issued_at_utc")
     air = air.join(registry(provinces.select("province_code")), "province_code", "inner")
-    weather = newest_vintage(staged_weather).select(
+    weather = vintage_weather.select(
         "location_key",
         "valid_at_utc",
         F.col("forecast_issued_at_utc").alias("weather_forecast_issued_at_utc"),

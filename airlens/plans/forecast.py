@@ -24,12 +24,16 @@ def staged_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stage_weather_forecast(Tables(spark, data_dir).weather_forecast_hourly)
 
 
+def newest_air_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged air rows of each location's newest vintage; an issue time without any value is not a vintage."""
+    raw = Tables(spark, data_dir).air_quality_forecast_hourly.where("value IS NOT NULL")
+    return S.stage_air_forecast(FC.newest_vintage(raw))
+
+
 def serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.serving_forecast(
-        staged_air_forecast(spark, data_dir),
-        staged_weather_forecast(spark, data_dir),
-        Tables(spark, data_dir).provinces,
-    )
+    tables = Tables(spark, data_dir)
+    weather = S.stage_weather_forecast(FC.newest_vintage(tables.weather_forecast_hourly))
+    return FC.serve_vintage(newest_air_forecast(spark, data_dir), weather, tables.provinces)
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def stage_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.latest_vintage(staged_air_forecast(spark, data_dir))
+    return newest_air_forecast(spark, data_dir).select(*FC.VINTAGE_COLUMNS)
 
 
 def serving_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
