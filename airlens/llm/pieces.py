@@ -20,7 +20,7 @@ MARK = "▁"
 #: A marked word: the blanks before it and what follows up to the next blank; a line break stands alone.
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 #: Words whose pieces a Python worker remembers, and bytes of text that it encodes at once.
-REMEMBERED, SLICE_BYTES = 400_000, 1 << 20
+REMEMBERED, SLICE_BYTES = 1_000_000, 1 << 20
 
 
 def _ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
