@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +74,38 @@ def template_grams(spark: SparkSession, templates: Mapping[str, tuple[str, ...]]
     return spark.createDataFrame(rows, "hash long, label string, template int, template_words array<string>, template_at int")
 
 
+def align(words: list[str], template: list[str], gap: int) -> tuple[int, int, int]:
+    """The place at which a template's words stand best in the given order: matched words, begin and end.
+
+    At most ``gap`` other words may stand between two matched ones.  Two other words weigh as much as a matched one.
+    """
+    places: dict[str, list[int]] = {}
+    for at, word in enumerate(template):
+        places.setdefault(word, []).append(at)
+    chains: list[list[tuple[int, int, int, int]]] = []
+    best = (0, 0, 0, 0)
+    for at, word in enumerate(words):
+        own = []
+        for place in places.get(word, ()):
+            worth, matched, begin = 2, 1, -at
+            for back, row in enumerate(reversed(chains[-gap - 1 :])):
+                for before, *chain in row:
+                    if before < place:
+                        worth, matched, begin = max((worth, matched, begin), (chain[0] + 2 - back, chain[1] + 1, chain[2]))
+            own.append((place, worth, matched, begin))
+            best = max(best, (worth, matched, begin, at + 1))
+        chains.append(own)
+    return best[1], -best[2], best[3]
+
+
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, drift: int = 3, least: float = 0.8) -> DataFrame:
     """Find licence notices in whole texts.
 
     Fixed phrases are looked up word by word.  For the templates, hashes of all runs of four words are joined to the
     templates' positions.  Each match votes for its diagonal, the distance between the two positions.  Diagonals at most
-    ``drift`` words apart merge, so a few words may be added or missing, and a merged diagonal counts if the text it
-    spans has at least the share ``least`` of the template's words.
+    ``drift`` words apart merge, so a few words may be added or missing.  Around a merged diagonal the whole template is
+    aligned with the text.  It counts if at least the share ``least`` of its words stand there in order, with few others
+    in between.
 
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (the first and last of them, null
     without any), base_labels and labels (sorted arrays; labels also has the templates'), spans (label, begin, end,
@@ -93,7 +118,13 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     known = np.array(sorted({row.hash for row in grams.select("hash").collect()}), np.int64).astype(np.uint64)
     likely = np.zeros(1 << 16, bool)
     likely[known & np.uint64(0xFFFF)] = True
+
+    def added(size: int) -> int:
+        """Other words that may stand within a notice of so many words."""
+        return max(drift, int((1 - least) * size))
+
     longest = max(len(scan_words(w.encode())) for wordings in templates.values() for w in wordings)
+    reach = longest + added(longest)
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
@@ -103,7 +134,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
             near = np.flatnonzero(likely[hashes & np.uint64(0xFFFF)])
             near = near[np.isin(hashes[near], known)]
             hits = [
-                {"hash": int(value), "at": int(at), "from": max(0, int(at) - longest), "around": [w.decode() for w in words[max(0, at - longest) : at + longest + GRAM]]}
+                {"hash": int(value), "at": int(at), "from": max(0, int(at) - reach), "around": [w.decode() for w in words[max(0, at - reach) : at + reach]]}
                 for at, value in zip(near, hashes[near].astype(np.int64), strict=True)
             ]
             found = {phrase: phrase_places(words, phrase.encode()) for phrase in phrases}
@@ -128,9 +159,6 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
         .agg(
             F.first("label").alias("label"),
             F.first("template_words").alias("template_words"),
-            F.count("*").alias("votes"),
-            F.min("hit.at").alias("begin"),
-            (F.max("hit.at") + GRAM).alias("end"),
             F.min(F.struct("hit.from", "hit.around")).alias("first"),
         )
     )
@@ -143,20 +171,34 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
         .agg(
             F.first("label").alias("label"),
             F.first("template_words").alias("template_words"),
-            F.min("begin").alias("begin"),
-            F.max("end").alias("end"),
+            F.min("diagonal").alias("low"),
+            F.max("diagonal").alias("high"),
             F.min("first").alias("first"),
         )
     )
-    span = F.slice("first.around", F.greatest(F.col("begin") - F.col("first.from") + 1, F.lit(1)), F.greatest(F.col("end") - F.col("begin"), F.lit(0)))
-    wanted = F.array_distinct("template_words")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for band in batch.to_pylist():
+                template, most = band["template_words"], added(len(band["template_words"]))
+                start = max(0, band["low"] - most - band["from"])
+                words = band["around"][start : max(0, band["high"] + len(template) + most - band["from"])]
+                matched, begin, end = align(words, template, drift)
+                if end - begin - matched <= most and matched >= least * len(template):
+                    at = band["from"] + start
+                    found.append((band["row"], {"label": band["label"], "begin": at + begin, "end": at + end, "share": matched / len(template)}))
+            yield pa.record_batch([pa.array([row for row, _ in found], pa.int64()), pa.array([span for _, span in found], notice)], names=["row", "span"])
+
+    fields = "label:string,begin:int,end:int,share:double"
+    notice = pa.struct([("label", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("share", pa.float64())])
     notices = (
-        merged.withColumn("share", F.size(F.array_intersect(span, wanted)) / F.size(wanted))
-        .where(F.col("share") >= least)
+        merged.select("row", "label", "template_words", "low", "high", "first.from", "first.around")
+        .mapInArrow(verify, f"row long, span struct<{fields}>")
         .groupBy(F.col("row").alias("found_in"))
-        .agg(F.sort_array(F.collect_set(F.struct("label", "begin", "end", "share"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set("span")).alias("spans"))
     )
-    none = F.array().cast("array<struct<label:string,begin:int,end:int,share:double>>")
+    none = F.array().cast(f"array<struct<{fields}>>")
     return scanned.join(notices, scanned.row == notices.found_in, "left").select(
         "doc_id",
         "n_words",
