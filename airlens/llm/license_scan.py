@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -39,6 +40,13 @@ TEMPLATES = {
     "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "public-domain": ("This is free and unencumbered software released into the public domain", "released into the public domain"),
 }
+#: Words that tell one licence from another, and what they stand for; numbers other than 0 do so too.
+MARKS = {
+    **{"apache": "apache", "mit": "mit", "affero": "affero", "lesser": "lesser"},
+    **dict.fromkeys(("nc", "noncommercial", "commercial"), "nc"),
+    **dict.fromkeys(("sa", "sharealike", "alike"), "sa"),
+    **dict.fromkeys(("nd", "noderivatives", "derivatives", "noderivs", "derivs"), "nd"),
+}
 #: Words of one n-gram.
 GRAM = 4
 _BLANKS = bytes(code if code >= 128 or chr(code).isalnum() else 32 for code in range(256))
@@ -98,6 +106,27 @@ def align(words: list[str], template: list[str], gap: int) -> tuple[int, int, in
     return best[1], -best[2], best[3]
 
 
+def same_marks(words: list[str], template: list[str]) -> bool:
+    """Whether the words name the template's licence, version and conditions, and no others.
+
+    Numbers matter only if the template has some.
+    """
+    numbered = any(word.isdecimal() for word in template)
+    found, wanted = ([MARKS.get(word, word) for word in part if word in MARKS or (numbered and word.isdecimal() and word != "0")] for part in (words, template))
+    return found == wanted
+
+
+def best_apart(spans: list[dict]) -> list[dict]:
+    """The spans with the most matched words, without those that overlap a better one; in order of their begin."""
+    begins, kept = [], []
+    for span in sorted(spans, key=lambda s: (-s["matched"], s["end"] - s["begin"], -s["share"], s["begin"], s["label"])):
+        at = bisect(begins, span["begin"])
+        if (at == 0 or kept[at - 1]["end"] <= span["begin"]) and (at == len(kept) or kept[at]["begin"] >= span["end"]):
+            begins.insert(at, span["begin"])
+            kept.insert(at, span)
+    return kept
+
+
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, drift: int = 3, least: float = 0.8) -> DataFrame:
     """Find licence notices in whole texts.
 
@@ -105,7 +134,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     templates' positions.  Each match votes for its diagonal, the distance between the two positions.  Diagonals at most
     ``drift`` words apart merge, so a few words may be added or missing.  Around a merged diagonal the whole template is
     aligned with the text.  It counts if at least the share ``least`` of its words stand there in order, with few others
-    in between.
+    in between, and if version and conditions are the template's.  Where notices overlap, the best one counts.
 
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (the first and last of them, null
     without any), base_labels and labels (sorted arrays; labels also has the templates'), spans (label, begin, end,
@@ -185,18 +214,25 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
                 start = max(0, band["low"] - most - band["from"])
                 words = band["around"][start : max(0, band["high"] + len(template) + most - band["from"])]
                 matched, begin, end = align(words, template, drift)
-                if end - begin - matched <= most and matched >= least * len(template):
+                if end - begin - matched <= most and matched >= least * len(template) and same_marks(words[begin:end], template):
                     at = band["from"] + start
-                    found.append((band["row"], {"label": band["label"], "begin": at + begin, "end": at + end, "share": matched / len(template)}))
+                    found.append((band["row"], {"label": band["label"], "begin": at + begin, "end": at + end, "share": matched / len(template), "matched": matched}))
             yield pa.record_batch([pa.array([row for row, _ in found], pa.int64()), pa.array([span for _, span in found], notice)], names=["row", "span"])
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [best_apart(own) for own in batch.column("spans").to_pylist()]
+            yield pa.record_batch([batch.column("found_in"), pa.array(spans, pa.list_(notice))], names=["found_in", "spans"])
+
     fields = "label:string,begin:int,end:int,share:double"
-    notice = pa.struct([("label", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("share", pa.float64())])
+    notice = pa.struct([("label", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("share", pa.float64()), ("matched", pa.int32())])
     notices = (
         merged.select("row", "label", "template_words", "low", "high", "first.from", "first.around")
-        .mapInArrow(verify, f"row long, span struct<{fields}>")
+        .mapInArrow(verify, f"row long, span struct<{fields},matched:int>")
         .groupBy(F.col("row").alias("found_in"))
-        .agg(F.sort_array(F.collect_set("span")).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
+        .mapInArrow(choose, f"found_in long, spans array<struct<{fields},matched:int>>")
+        .withColumn("spans", F.expr("transform(spans, s -> struct(s.label, s.begin, s.end, s.share))"))
     )
     none = F.array().cast(f"array<struct<{fields}>>")
     return scanned.join(notices, scanned.row == notices.found_in, "left").select(
