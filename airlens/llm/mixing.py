@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.texts import SPACES
+from airlens.llm.texts import SPACES, numbered
 from airlens.session import checkpoint_root
 
 
@@ -44,7 +44,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), share: float = 1.5, most: float = 2.0, seed: int = 7, buckets: int = 4096
+    docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), share: float = 1.5, most: float = 2.0, seed: int = 7, buckets: int = 4096,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """How much of each document a weighted mix takes: doc_id, size, source_size, target, copies, partial, taken.
 
@@ -54,7 +55,7 @@ def mix_sources(
 
     Running sums have two levels: the sums of ``buckets`` equal ranges of the random key, and the documents within one
     range.  No task holds a source, so one source may have most of the rows.  Null and blank texts have size 0 and
-    take part with nothing; null sources are one source; repeated rows count each time.  Other columns are ignored.
+    take part with nothing; null sources are one source; repeated rows count each time.  Of the other columns, those in ``carry`` follow.
     """
     if most < share:
         raise ValueError("the largest share of a source must leave room for the whole mix")
@@ -64,6 +65,7 @@ def mix_sources(
         "source",
         n_words(F.col("text")).alias("size"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"),
+        *carry,
     ).withColumn("bucket", F.pmod(F.shiftrightunsigned("key", 40), F.lit(buckets))).checkpoint()
     per_bucket = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,7 +86,7 @@ def mix_sources(
         placed.withColumn("copies", copies)
         .withColumn("partial", F.greatest(F.lit(0), F.least(F.col("size"), rest)))
         .select(
-            "doc_id", "size", "source_size", "target", "copies", "partial", (F.col("copies") * F.col("size") + F.col("partial")).alias("taken")
+            "doc_id", "size", "source_size", "target", "copies", "partial", (F.col("copies") * F.col("size") + F.col("partial")).alias("taken"), *carry
         )
     )
 
@@ -93,15 +95,14 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document as often as the mix takes it.
 
     A document at the cut of its source ends after the last word that the budget allows.  Documents that the mix
-    doesn't take, blank ones among them, are left out.  Rows that share a doc_id are taken alike.
+    doesn't take, blank ones among them, are left out.  Rows that share a doc_id, or have none, are taken each by itself.
     """
-    plan = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias("mix_id")).agg(
-        F.max("size").alias("mix_size"), F.max("copies").alias("copies"), F.max("partial").alias("partial")
-    )
+    rows = numbered(docs)
+    plan = mix_sources(rows, **settings, carry=["row"]).select(F.col("row").alias("mix_row"), F.col("size").alias("mix_size"), "copies", "partial")
     whole = F.array_repeat("mix_size", F.col("copies").cast("int"))
     takes = F.when(F.col("partial") > 0, F.concat(whole, F.array("partial"))).otherwise(whole)
-    taken = plan.select("mix_id", "mix_size", F.explode(takes).alias("mix_words")).where("mix_words > 0")
+    taken = plan.select("mix_row", "mix_size", F.explode(takes).alias("mix_words")).where("mix_words > 0")
     words = F.split(F.regexp_replace("text", "^" + SPACES, ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = F.when(F.col("mix_words") < F.col("mix_size"), F.array_join(F.slice(words, 1, F.col("mix_words").cast("int")), ""))
-    columns = [F.coalesce(cut, "text").alias("text") if name == "text" else docs[name] for name in docs.columns]
-    return docs.join(taken, docs.doc_id.eqNullSafe(F.col("mix_id"))).select(*columns)
+    columns = [F.coalesce(cut, "text").alias("text") if name == "text" else rows[name] for name in docs.columns]
+    return rows.join(taken, rows.row == F.col("mix_row")).select(*columns)

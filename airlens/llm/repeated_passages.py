@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.texts import hash_words, raw_texts, rolling_hashes
+from airlens.llm.texts import hash_words, raw_texts, rolling_hashes, types_of
 from airlens.session import ship_package
 
 #: Bytes of text in one chunk of neighbouring documents, and windows counted in one shard, on average.
@@ -62,13 +62,14 @@ def _bounds(docs: DataFrame, chunk_bytes: int) -> tuple[np.ndarray, int]:
     return np.unique(np.array(cuts, np.int64)), total
 
 
-def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_BYTES, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word covered by a window of ``width`` words that also starts in a document with a smaller doc_id.
 
     Returns doc_id, n_words, n_removed, removed (maximal intervals of word positions, end excluded) and kept (the words
     left, joined by one blank).  All windows are judged on the input.  Null and blank texts have no words; texts
     shorter than a window stay whole.  Rows with equal doc_id don't remove each other's words, and a row without doc_id
-    counts as later than all others.  Other columns are ignored.
+    counts as later than all others.  Of the input's
+    columns, those in ``carry`` follow.
 
     Documents are dealt into chunks by ranges of doc_id, so a window's earlier copies lie in its own chunk or in a
     chunk before it.  Chunks send each distinct hash once, in order and without ids, to the shard that counts its part
@@ -83,7 +84,7 @@ def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_B
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
-            yield pa.record_batch([pa.array(np.searchsorted(cuts, ids, "right"), pa.int32()), *batch.columns], names=["chunk", "doc_id", "text"])
+            yield pa.record_batch([pa.array(np.searchsorted(cuts, ids, "right"), pa.int32()), *batch.columns], names=["chunk", *batch.schema.names])
 
     def chunk_of(table: pa.Table) -> _Chunk:
         ids = table.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -149,12 +150,14 @@ def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_B
                 "n_removed": pa.array(lost, pa.int64()),
                 "removed": pa.array(intervals, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                 "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+                **{name: table.column(name) for name in carry},
             }
         )
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "chunk int, doc_id long, text string")
+    others = [name for name in carry if name != "text"]
+    dealt = docs.select("doc_id", "text", *others).mapInArrow(deal, "chunk int, doc_id long, text string" + types_of(docs, others))
     sent = dealt.groupBy("chunk").applyInArrow(send, "shard int, chunk int, hashes binary")
     answers = sent.groupBy("shard").applyInArrow(judge, "chunk int, shard int, n int, marks binary")
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        remove, "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept string"
+        remove, "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept string" + types_of(docs, carry)
     )

@@ -6,7 +6,8 @@ A word is a run of characters other than the space and the control characters U+
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.session import ship_package
+from airlens.session import checkpoint_root, ship_package
 
 #: Bytes of text that a Python worker turns into words at once.
 SLICE_BYTES = 8 << 20
@@ -41,6 +42,18 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         yield batch.slice(start)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a number of their own, ``row``, stored so that every reading gives the same numbers."""
+    folder = f"{checkpoint_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def types_of(rows: DataFrame, names: Sequence[str]) -> str:
+    """The named columns as the end of a schema, each after a comma."""
+    return "".join(f", {name} {rows.schema[name].dataType.simpleString()}" for name in names)
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to bounded slices of the rows, which have a column ``text``."""
     ship_package(rows.sparkSession)
