@@ -64,6 +64,12 @@ def term_hits(words: list[str], terms: tuple[Term, ...]) -> list[int]:
     return [at for string, own in places.items() for at, times in own if seen[string] >= times]
 
 
+def pattern_hits(words: list[str]) -> list[int]:
+    """Places in ``PATTERNS`` of those that a text has."""
+    text = f" {' '.join(words)} "
+    return [at for at, pattern in enumerate(PATTERNS) if pattern.search(text)]
+
+
 @dataclass(frozen=True)
 class Voters:
     """Lexicons and patterns; each votes toxic or abstains."""
@@ -79,9 +85,7 @@ class Voters:
         """The votes on a text, and the terms in it."""
         votes, hits = np.zeros(self.count, bool), term_hits(words, self.terms)
         votes[[at % self.lexicons for at in hits]] = True
-        if hits:
-            text = f" {' '.join(words)} "
-            votes[self.lexicons :] = [pattern.search(text) is not None for pattern in PATTERNS]
+        votes[[self.lexicons + at for at in pattern_hits(words)]] = True
         return votes, hits
 
 
@@ -164,14 +168,16 @@ def fit_label_model(together: np.ndarray, total: int, prior: float, rounds: int
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the terms in a text."""
+    """A linear classifier over the terms and patterns in a text."""
 
     terms: tuple[Term, ...]
     weights: np.ndarray
     offset: float
+    pattern_weights: tuple[float, ...] = (0.0,) * len(PATTERNS)
 
     def score(self, text: str | None) -> float:
-        margin = self.offset + sum(self.weights[at] for at in term_hits(plain(text), self.terms))
+        words = plain(text)
+        margin = self.offset + sum(self.weights[at] for at in term_hits(words, self.terms)) + sum(self.pattern_weights[at] for at in pattern_hits(words))
         return float(1 / (1 + math.exp(-max(-30.0, min(30.0, margin)))))
 
 
@@ -179,7 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, examples:
     """Learn to score toxicity from texts (doc_id, text) and some labels (doc_id, toxic).
 
     Up to ``labelled`` labelled rows choose the lexicons' terms and give the share of toxic texts.  All of ``docs`` are
-    voted on to fit the label model, and up to ``examples`` of them with its posterior labels train the classifier.
+    voted on to fit the label model, and up to ``examples`` of them with its posterior labels train the classifier.  A
+    pattern that no example has is left at even odds: a text with nothing else against it scores one half.
     Without labels the built-in insults vote alone.
     """
     sample = bounded_sample(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id", None, labelled)
@@ -205,12 +212,14 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, examples:
 
     chosen = bounded_sample(docs.where("doc_id IS NOT NULL").select("doc_id"), "doc_id", None, examples)
     rows = map_texts(docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"), vote, "votes array<boolean>, hits array<int>").collect()
-    x = np.zeros((len(rows), len(voters.terms)), np.float32)
+    votes, terms = np.array([row.votes for row in rows], bool).reshape(-1, size), len(voters.terms)
+    x = np.zeros((len(rows), terms + len(PATTERNS)), np.float32)
     for at, row in enumerate(rows):
         x[at, row.hits] = 1
-    posterior = model.posterior(np.array([row.votes for row in rows], bool).reshape(-1, size))
-    weights, offset = fit(x, posterior, "logistic", penalty=1e-5, steps=400)
-    return ToxicityModel(voters.terms, weights, offset)
+    x[:, terms:] = votes[:, lexicons:]
+    weights, offset = fit(x, model.posterior(votes), "logistic", penalty=1e-5, steps=400)
+    patterns = np.where(votes[:, lexicons:].any(axis=0), weights[terms:], max(0.0, -offset))
+    return ToxicityModel(voters.terms, weights[:terms], offset, tuple(patterns.tolist()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
