@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import fingerprints, language, license_scan, line_rules, mixing, near_duplicates, perplexity, pieces, repeated_passages, toxicity
+from airlens.llm import centroids, decontamination, fingerprints, language, license_scan, line_rules, mixing, near_duplicates, perplexity, pieces, repeated_passages, toxicity
 
 #: Texts with at least this score count as toxic.
 TOXIC_FROM = 0.3
@@ -85,3 +85,23 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     found = license_scan.scan_licenses(_table(spark, data_dir, "documents"))
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")}).drop("spans")
+
+
+def group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's centroid and distance, with the inertia of its cluster and of all."""
+    found = centroids.cluster(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of which items."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        F.size("found.hit").cast("long").alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("found.hit") > 0).alias("contaminated"),
+    )
