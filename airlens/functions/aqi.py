@@ -34,15 +34,41 @@ BREAKPOINTS: dict[str, tuple[float, ...]] = {
 # Scales whose last segment does not extend above the last breakpoint.
 CLOSED_SCALES = frozenset({"o3_8h"})
 
-# Index categories: (lowest index, highest index, label), bounds inclusive.
-CATEGORIES: tuple[tuple[int, int, str], ...] = (
-    (0, 50, "Good"),
-    (51, 100, "Moderate"),
-    (101, 150, "Unhealthy for sensitive groups"),
-    (151, 200, "Unhealthy"),
-    (201, 300, "Very unhealthy"),
-    (301, 500, "Hazardous"),
+# Index categories, bounds inclusive: lowest and highest index, English and Vietnamese label, display colour, and the
+# advice of decision 1459/QD-TCMT (in Vietnamese without accents) for everyone and for sensitive groups.
+CATEGORIES: tuple[tuple[int, int, str, str, str, str, str], ...] = (
+    (
+        0, 50, "Good", "Tot", "#00E400",
+        "Tu do thuc hien cac hoat dong ngoai troi.",
+        "Tu do thuc hien cac hoat dong ngoai troi.",
+    ),
+    (
+        51, 100, "Moderate", "Trung binh", "#FFFF00",
+        "Tu do thuc hien cac hoat dong ngoai troi.",
+        "Theo doi trieu chung ho hoac kho tho, van co the hoat dong ben ngoai.",
+    ),
+    (
+        101, 150, "Unhealthy for sensitive groups", "Kem", "#FF7E00",
+        "Nguoi co trieu chung dau mat, ho, dau hong nen giam hoat dong ngoai troi.",
+        "Giam hoat dong manh va thoi gian o ngoai troi.",
+    ),
+    (
+        151, 200, "Unhealthy", "Xau", "#FF0000",
+        "Giam hoat dong manh ngoai troi, nghi ngoi nhieu hon trong nha.",
+        "Nen o trong nha; neu ra ngoai hay deo khau trang dat tieu chuan.",
+    ),
+    (
+        201, 300, "Very unhealthy", "Rat xau", "#8F3F97",
+        "Han che toi da hoat dong ngoai troi, chuyen vao trong nha.",
+        "Nen o trong nha va giam hoat dong manh.",
+    ),
+    (
+        301, 500, "Hazardous", "Nguy hai", "#7E0023",
+        "O trong nha, dong cua ra vao va cua so.",
+        "O trong nha, dong cua ra vao va cua so.",
+    ),
 )
+ADVICE_COLUMNS = ("category_en", "category_vi", "colour_hex", "advice_general_vi", "advice_sensitive_vi")
 
 # Pollutant order used to break ties for the dominant pollutant.
 POLLUTANT_ORDER = ("pm25", "pm10", "no2", "o3")
@@ -92,15 +118,26 @@ def sub_index_by_pollutant(concentration: Column, pollutant: Column, breakpoints
     return expr
 
 
-def category(index: Column, categories=CATEGORIES) -> Column:
-    """Category label of an integer index; NULL outside every band."""
+def _of_band(index: Column, values: list, categories) -> Column:
+    """The value that belongs to the band of an integer index; NULL outside every band."""
     expr = None
-    for low, high, label in categories:
+    for (low, high, *_), value in zip(categories, values):
         cond = index.between(low, high)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
     return expr
 
 
+def category(index: Column, categories=CATEGORIES) -> Column:
+    """English category label of an integer index; NULL outside every band."""
+    return _of_band(index, [row[2] for row in categories], categories)
+
+
+def with_advice(df: DataFrame, index: str, categories=CATEGORIES) -> DataFrame:
+    """Add what readers see beside an index, hourly or daily: labels, colour and health advice."""
+    texts = {name: [row[at] for row in categories] for at, name in enumerate(ADVICE_COLUMNS, start=2)}
+    return df.withColumns({name: _of_band(F.col(index), values, categories) for name, values in texts.items()})
+
+
 def largest_with_name(values: dict[str, Column]) -> tuple[Column, Column]:
     """Largest non-null value and the name of the first column holding it (dict order breaks ties)."""
     top = F.greatest(*values.values())
@@ -124,4 +161,5 @@ def breakpoint_table(spark: SparkSession, breakpoints: dict | None = None) -> Da
 
 
 def category_table(spark: SparkSession, categories=CATEGORIES) -> DataFrame:
-    return spark.createDataFrame(list(categories), "aqi_low int, aqi_high int, category string")
+    """The index categories as a small DataFrame, for readers that join them themselves."""
+    return spark.createDataFrame(list(categories), f"aqi_low int, aqi_high int, {', '.join(f'{name} string' for name in ADVICE_COLUMNS)}")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import aqi as rules
-from airlens.functions.calendar import business_date
+from airlens.functions.calendar import business_date, local_wall_clock, utc_date
 from airlens.operators.history import SERIES
 from airlens.operators.ordering import keep_keys
 from airlens.operators.staging import UGM3
@@ -241,11 +241,37 @@ def aqi_daily(nowcast_df: DataFrame, breakpoints: dict | None = None) -> DataFra
     )
 
 
-def published_aqi(daily: DataFrame, start, end, cities, source_type: str) -> DataFrame:
+def published_aqi_hourly(hourly_index: DataFrame, start=None, end=None, cities=None, source_type: str | None = None) -> DataFrame:
+    """Publishable hourly index rows with local time, labels, colour and advice, in the order of hour and city.
+
+    ``start`` and ``end`` are inclusive UTC dates; ``cities`` is a list of city keys (empty gives no rows), a DataFrame
+    of them, or None for all.
+    """
+    from airlens.operators.history import in_dates
+
+    chosen = F.col("is_publishable") & F.col("aqi_hourly").isNotNull() & in_dates(utc_date("observed_hour_utc"), start, end)
+    if source_type is not None:
+        chosen = chosen & (F.col("source_type") == source_type)
+    rows = hourly_index.where(chosen)
+    if cities is not None:
+        rows = keep_keys(rows, "city_key", cities)
+    named = rows.select(
+        "city_key",
+        "source_name",
+        "source_type",
+        "observed_hour_utc",
+        local_wall_clock("observed_hour_utc").alias("observed_at_local"),
+        "aqi_hourly",
+        "dominant_pollutant",
+    )
+    return rules.with_advice(named, "aqi_hourly").orderBy("observed_hour_utc", "city_key")
+
+
+def published_aqi(daily: DataFrame, start, end, cities, source_type: str, advice: bool = False) -> DataFrame:
     """Publishable, non-null daily rows for chosen cities and business dates, newest first.
 
     ``cities`` is a list of city keys (empty gives no rows), a DataFrame of them, or None for all.  A start or end
-    of None leaves that side open.
+    of None leaves that side open.  With ``advice`` the rows carry the labels, colour and advice of the hourly index.
     """
     from airlens.operators.history import in_dates
 
@@ -257,6 +283,7 @@ def published_aqi(daily: DataFrame, start, end, cities, source_type: str) -> Dat
     )
     if cities is not None:
         rows = keep_keys(rows, "city_key", cities)
-    return rows.select("city_key", "source_type", "data_date_vn", "aqi_daily", "dominant_pollutant").orderBy(
-        F.col("data_date_vn").desc(), "city_key"
-    )
+    columns = ["city_key", "source_type", "data_date_vn", "aqi_daily", "dominant_pollutant"]
+    if advice:
+        rows, columns = rules.with_advice(rows, "aqi_daily"), [*columns, *rules.ADVICE_COLUMNS]
+    return rows.select(*columns).orderBy(F.col("data_date_vn").desc(), "city_key")

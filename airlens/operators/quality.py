@@ -158,14 +158,15 @@ def check_registry(provinces: DataFrame, expected_provinces: int = 34, expected_
 
 
 def check_flag_exclusion(measurements: DataFrame, hourly: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Published city-hour means that differ from the recomputed unflagged mean or rest on no reading."""
+    """Published city-hour means that are null, differ from the recomputed unflagged mean or rest on no reading."""
     keys = ["city_key", "pollutant", "unit", "source_name", "source_type", "observed_hour_utc"]
     clean = ~F.col("flagged") & F.col("concentration").isNotNull()
     recount = measurements.groupBy(*keys).agg(
         F.avg(F.when(clean, F.col("concentration"))).alias("_mean"), F.count_if(clean).alias("_n")
     )
     joined = hourly.select(*keys, "concentration").join(recount, keys, "left")
-    bad = (F.coalesce(F.col("_n"), F.lit(0)) == 0) | (F.abs(F.col("concentration") - F.col("_mean")) > tolerance)
+    empty = (F.coalesce(F.col("_n"), F.lit(0)) == 0) | F.col("concentration").isNull()
+    bad = empty | (F.abs(F.col("concentration") - F.col("_mean")) > tolerance)
     return joined.where(F.coalesce(bad, F.lit(False))).select(*keys)
 
 

@@ -121,6 +121,7 @@ def _gated(value: Column, sufficient: Column) -> Column:
 def _gap_statistics(
     pairs: DataFrame, status: str, states: tuple[str, str, str], diff: str, ref: str, min_pairs: int
 ) -> DataFrame:
+    """State counts and gap figures per group; the mean forecast is over all rows, the other figures over matched ones."""
     matched, pending, unmatched = states
     is_matched = F.col(status) == matched
     paired = F.count_if(is_matched)
@@ -134,7 +135,7 @@ def _gap_statistics(
         F.avg(F.when(is_matched, F.abs(F.col(diff)))).alias("mean_abs"),
         F.sqrt(F.avg(F.when(is_matched, F.col(diff) * F.col(diff)))).alias("rms"),
         F.avg(F.when(is_matched, F.col(diff))).alias("mean_signed"),
-        F.avg(F.when(is_matched, F.col("forecast_concentration"))).alias("mean_forecast"),
+        F.avg("forecast_concentration").alias("mean_forecast"),
         F.avg(F.when(is_matched, F.col(ref))).alias("mean_reference"),
     )
     sufficient = F.col("paired") >= min_pairs
@@ -254,7 +255,7 @@ def representativeness(station_model: DataFrame, hourly: DataFrame, min_pairs: i
         hour_of("observed_at_utc").alias("observed_hour_utc"),
         F.col("concentration").alias("_station"),
     )
-    ug = hourly.where(F.col("unit") == UGM3)
+    ug = hourly.where((F.col("unit") == UGM3) & F.col("concentration").isNotNull())
     anchor = ug.where(F.col("source_type") == "modeled").select(
         "city_key", "pollutant", "observed_hour_utc", F.col("concentration").alias("_anchor")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.operators import forecast as FC
 from airlens.operators import staging as S
 from airlens.operators import verification as V
+from airlens.operators.conditions import current_air_quality as current_quality
 from airlens.plans import defaults as D
 from airlens.plans.history import city_hours, staged_measurements
 from airlens.sources.tables import Tables
@@ -69,6 +70,11 @@ def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir).select(*FC.CURRENT_COLUMNS)
 
 
+def current_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best value now per location and pollutant: a reading if one is fresh enough, else the model."""
+    return current_quality(city_hours(spark, data_dir), staged_air_forecast(spark, data_dir), D.AS_OF)
+
+
 def contiguous_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows(spark, data_dir)
 

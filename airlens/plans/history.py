@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import history as H
 from airlens.operators import index as X
+from airlens.operators import spells as P
 from airlens.operators import staging as S
 from airlens.plans import defaults as D
 from airlens.sources.tables import Tables
@@ -91,6 +92,21 @@ def published_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.published_aqi(daily, None, None, None, "observed")
 
 
+def published_aqi_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishable hourly index of all cities and sources with labels, colours and advice."""
+    return X.published_aqi_hourly(X.aqi_hourly(nowcast_frame(spark, data_dir)))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of unhealthy air over the whole history."""
+    return P.pollution_episodes(X.aqi_hourly(nowcast_frame(spark, data_dir)))
+
+
+def station_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each observing station and pollutant can be trusted."""
+    return P.station_quality(staged_measurements(spark, data_dir))
+
+
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.weather_correlation(city_hours(spark, data_dir))
 
