@@ -25,8 +25,8 @@ from airlens.operators.forecast import newest_vintage
 from airlens.operators.joins import with_scalars
 from airlens.plans import defaults as D
 from airlens.session import checkpoint_root
-from airlens.sources.archive import ARCHIVE_COLUMNS, archive_identity
-from airlens.sources.sinks import export_table, scratch_dir, write_archive
+from airlens.sources import archive as A
+from airlens.sources.sinks import export_table, scratch_dir
 from airlens.sources.tables import Tables
 
 
@@ -167,9 +167,9 @@ def run_export_history(spark: SparkSession, data_dir: str, out_dir: str, start,
 
 def run_archive(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Give payloads their archive identity and write the created envelopes once under their keys."""
-    ident = archive_identity(payloads)
-    write_archive(ident.where((F.col("status") == "created") & F.col("is_valid_partition")), root)
-    return ident.select(*ARCHIVE_COLUMNS)
+    ident = A.archive_identity(payloads)
+    A.write_archive(ident.where((F.col("status") == "created") & F.col("is_valid_partition") & F.col("archive_key").isNotNull()), root)
+    return ident.select(*A.ARCHIVE_COLUMNS)
 
 
 def daily_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +190,10 @@ def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_archive(spark, Tables(spark, data_dir).raw_payloads, scratch_dir(spark, "archive"))
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all payloads and read them back from the store."""
+    root = scratch_dir(spark, "archive")
+    run_archive(spark, Tables(spark, data_dir).raw_payloads, root)
+    return A.read_archive(spark, root).drop("metadata")

@@ -1,16 +1,24 @@
-"""Lineage identity of archived payloads.
+"""The payload archive: lineage identities, and a store with one folder per identity.
 
 An identity is (source, city, ingestion date, sanitised run id, digest of the
 response).  The digest covers the response text only, so re-archiving the same
 response under a retry gets the same identity and is reported as reused.
+
+The identity is also the place: an envelope lies at ``<root>/<archive_key>``, a folder that Spark writes as a whole.
+Readers name the sources and days they want, and no other folder is listed or opened.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlens.session import checkpoint_root
 from airlens.sources.payloads import parse_instant
+from airlens.sources.tables import any_path, schema_of
 
 PARTITION_VALUE = r"^[a-z0-9][a-z0-9_-]*$"
 DIGEST_LENGTH = 12
@@ -70,3 +78,68 @@ ARCHIVE_COLUMNS = [
     "is_valid_partition",
     "status",
 ]
+
+
+KEY_IN_PATH = r"(raw/[^/]+/city=[^/]+/ingestion_date=[^/]+/run_id=[^/]+)/[^/]+$"
+
+
+def _folders(root: str, sources: Iterable[str] | None, days: Iterable[dt.date | str] | None) -> str:
+    """Pattern of the folders that hold the envelopes of the sources and days; None stands for all."""
+    one_of = lambda values: "*" if values is None else "{" + ",".join(sorted(set(map(str, values)))) + "}"
+    return f"{root.rstrip('/')}/raw/{one_of(sources)}/city=*/ingestion_date={one_of(days)}"
+
+
+def write_archive(envelopes: DataFrame, root: str) -> int:
+    """Store each envelope once at its archive key; returns how many were new.
+
+    Keys that are already there are known by their folders' names, so stored envelopes are neither opened nor written
+    again.  Spark moves finished folders into place when a write succeeds; after a failure, the next run adds what is
+    missing.  One writer at a time.
+    """
+    spark = envelopes.sparkSession
+    checkpoint_root(spark)
+    groups = envelopes.select("source", "ingestion_date").distinct().collect()
+    sources = sorted({row.source for row in groups})
+    stored = _folders(root, sources, {row.ingestion_date for row in groups})
+    new = envelopes
+    if groups and any_path(spark, stored):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stored)
+        new = new.join(files.select(F.regexp_extract("path", KEY_IN_PATH, 1).alias("archive_key")), "archive_key", "left_anti")
+    new = new.select("source", F.col("city_key").alias("city"), "ingestion_date", F.regexp_extract("archive_key", "run_id=(.*)", 1).alias("run_id"), "metadata", "response").checkpoint()
+    for source in sources:
+        rows = new.where(F.col("source") == source).drop("source")
+        rows.write.mode("append").partitionBy("city", "ingestion_date", "run_id").json(f"{root.rstrip('/')}/raw/{source}")
+    return new.count()
+
+
+def read_archive(spark: SparkSession, root: str, sources: Sequence[str] | None = None, start=None, end=None) -> DataFrame:
+    """Stored envelopes of the sources and inclusive UTC ingestion dates; None stands for all, or for an open side.
+
+    Returns archive_key, source, city_key, ingestion_date, ingestion_timestamp_utc, interval_start, interval_end,
+    response, and the whole ``metadata``.  With both dates given, only their folders are read.  Sources and dates without
+    payloads give no rows.
+    """
+    first, last = (None if day is None else dt.date.fromisoformat(str(day)) for day in (start, end))
+    days = None if first is None or last is None else [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    folders = _folders(root, sources, days)
+    schema = ", ".join(f"{name} {schema_of('raw_payloads')[name].dataType.simpleString()}" for name in ("metadata", "response"))
+    if sources == [] or days == [] or not any_path(spark, folders):
+        rows = spark.createDataFrame([], f"{schema}, archive_key string")
+    else:
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").json(folders)
+        rows = rows.withColumn("archive_key", F.regexp_extract("_metadata.file_path", KEY_IN_PATH, 1))
+    day = F.to_date(F.regexp_extract("archive_key", "ingestion_date=([^/]+)", 1))
+    kept = [day >= F.lit(first)] * (first is not None) + [day <= F.lit(last)] * (last is not None)
+    for test in kept:
+        rows = rows.where(test)
+    return rows.select(
+        "archive_key",
+        F.regexp_extract("archive_key", "^raw/([^/]+)", 1).alias("source"),
+        F.regexp_extract("archive_key", "city=([^/]+)", 1).alias("city_key"),
+        day.alias("ingestion_date"),
+        "metadata.ingestion_timestamp_utc",
+        "metadata.interval_start",
+        "metadata.interval_end",
+        "response",
+        "metadata",
+    )

@@ -1,4 +1,4 @@
-"""Sinks: idempotent upsert into Parquet tables, pruned deploy copies, exports and the payload archive.
+"""Sinks: idempotent upsert into Parquet tables, restated groups and exports.
 
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions the
 batch touches: the touched partitions of the stored table are unioned with the
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from airlens.session import checkpoint_root
-from airlens.sources.tables import path_exists
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -88,30 +87,6 @@ def export_table(df: DataFrame, path: str, fmt: str) -> None:
         raise ValueError(f"unknown export format {fmt!r}")
 
 
-def write_archive(envelopes: DataFrame, root: str) -> int:
-    """Write created envelopes once under their archive keys; keys already stored are never rewritten.
-
-    ``envelopes`` carries ``archive_key``, ``source``, ``city_key``,
-    ``ingestion_date``, ``metadata`` and ``response``; the archive is JSON,
-    partitioned by source, city and ingestion date.
-    """
-    spark = envelopes.sparkSession
-    new = envelopes
-    if path_exists(spark, root):
-        stored = spark.read.schema("archive_key string").json(root)
-        new = envelopes.join(stored, "archive_key", "left_anti")
-    rows = new.select(
-        "archive_key",
-        F.col("source").alias("source"),
-        F.col("city_key").alias("city"),
-        F.col("ingestion_date").cast("string").alias("ingestion_date"),
-        "metadata",
-        "response",
-    ).checkpoint(eager=True)
-    rows.write.mode("append").partitionBy("source", "city", "ingestion_date").json(root)
-    return rows.count()
-
-
 def replace_groups(
     batch: DataFrame, path: str, group_cols: list[str], partition_col: str, groups: DataFrame | None = None
 ) -> int:

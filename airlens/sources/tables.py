@@ -87,6 +87,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark's file system has a path of this pattern."""
+    sought = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(sought.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(sought))
+
+
 def schema_of(name: str) -> StructType:
     """The declared schema of a raw table."""
     return StructType.fromDDL(SCHEMAS[name])

@@ -1,5 +1,6 @@
 """Jobs that write tables: idempotent ingest, refresh outputs, deploy copies, exports and the archive."""
 
+import datetime as dt
 import json
 import os
 
@@ -13,6 +14,7 @@ from airlens.plans import history as hist
 from airlens.plans import ingest
 from airlens.plans import refresh
 from airlens.sources import payloads as PL
+from airlens.sources.archive import read_archive
 from airlens.sources.tables import Tables, schema_of
 
 
@@ -122,9 +124,31 @@ def test_export_writes_csv_and_json(spark, sf001, tmp_path):
 def test_archive_writes_each_key_once(spark, sf001, tmp_path):
     root = str(tmp_path / "archive")
     payloads = Tables(spark, sf001).raw_payloads
-    ident = refresh.run_archive(spark, payloads, root)
-    created = ident.where((F.col("status") == "created") & F.col("is_valid_partition")).count()
+    ident = refresh.run_archive(spark, payloads, root).where("is_valid_partition")
+    first = {r.archive_key: r.object_key for r in ident.where("status = 'created'").collect()}
+    written = {key: [(f.name, f.stat().st_mtime_ns) for f in (tmp_path / "archive" / key).glob("part-*")] for key in first}
+    assert all(len(files) == 1 for files in written.values())
     refresh.run_archive(spark, payloads, root)
-    stored = spark.read.json(root)
-    assert stored.count() == created
-    assert stored.select("archive_key").distinct().count() == created
+    assert written == {key: [(f.name, f.stat().st_mtime_ns) for f in (tmp_path / "archive" / key).glob("part-*")] for key in first}
+    texts = {r.object_key: r.response for r in payloads.collect()}
+    stored = read_archive(spark, root)
+    assert {r.archive_key: r.response for r in stored.collect()} == {key: texts[object_key] for key, object_key in first.items()}
+    days = sorted(r[0] for r in stored.select("ingestion_date").distinct().collect())
+    parts = [read_archive(spark, root, None, a, b) for a, b in ((None, days[0]), (days[0] + dt.timedelta(1), days[-1]))]
+    assert sum(part.count() for part in parts) == len(first)
+
+
+def test_archive_reads_only_the_chosen_folders(spark, tmp_path):
+    """Odd responses come back unchanged; all payloads are made up for this test."""
+    texts = ['{"a": 1}', "no json \u2028\r\n\t \\ \"x\" ", "", "Hà Nội 😀"]
+    rows = [(str(i), {"source": source, "city_key": "hue", "ingestion_timestamp_utc": f"2025-01-0{i + 1}T23:30:00Z"}, text)
+            for source in ("one", "two") for i, text in enumerate(texts)]
+    rows.append(("9", {"source": "Not valid", "city_key": "hue", "ingestion_timestamp_utc": "2025-01-01T00:00:00Z"}, "x"))
+    rows = [(f"{row[1]['source']}-{row[0]}", *row[1:]) for row in rows]
+    refresh.run_archive(spark, spark.createDataFrame(rows, schema_of("raw_payloads")), str(tmp_path))
+    chosen = read_archive(spark, str(tmp_path), ["one"], "2025-01-02", "2025-01-03")
+    assert all("/raw/one/" in f and ("-01-02/" in f or "-01-03/" in f) for f in chosen.inputFiles()) and len(chosen.inputFiles()) == 2
+    assert sorted(r.response for r in read_archive(spark, str(tmp_path), ["one"]).collect()) == sorted(texts)
+    assert [r.response for r in chosen.orderBy("ingestion_date").collect()] == texts[1:3]
+    for nothing in (([],), (["three"],), (None, "2026-01-01", "2026-01-02"), (None, "2025-01-02", "2025-01-01")):
+        assert read_archive(spark, str(tmp_path), *nothing).count() == 0
