@@ -25,16 +25,20 @@ def staged_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stage_weather_forecast(Tables(spark, data_dir).weather_forecast_hourly)
 
 
-def newest_air_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def _newest_air(tables: Tables) -> DataFrame:
     """Staged air rows of each location's newest vintage; an issue time without any value is not a vintage."""
-    raw = Tables(spark, data_dir).air_quality_forecast_hourly.where("value IS NOT NULL")
-    return S.stage_air_forecast(FC.newest_vintage(raw))
+    return S.stage_air_forecast(FC.newest_vintage(tables.air_quality_forecast_hourly.where("value IS NOT NULL")))
+
+
+def serve(tables: Tables, provinces: DataFrame) -> DataFrame:
+    """Serving rows of each location's newest vintage in the stored forecasts."""
+    weather = S.stage_weather_forecast(FC.newest_vintage(tables.weather_forecast_hourly))
+    return FC.serve_vintage(_newest_air(tables), weather, provinces)
 
 
 def serving(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    weather = S.stage_weather_forecast(FC.newest_vintage(tables.weather_forecast_hourly))
-    return FC.serve_vintage(newest_air_forecast(spark, data_dir), weather, tables.provinces)
+    return serve(tables, tables.provinces)
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def stage_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_air_forecast(spark, data_dir).select(*FC.VINTAGE_COLUMNS)
+    return _newest_air(Tables(spark, data_dir)).select(*FC.VINTAGE_COLUMNS)
 
 
 def serving_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,8 +165,9 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def valid_of(payloads: DataFrame, source: str) -> DataFrame:
-    """Valid payloads of one source (with their envelope)."""
-    checked = validate_payloads(payloads.where(_kind() == source))
+    """Valid payloads of one source (with their envelope); payloads that were validated before are not parsed again."""
+    chosen = payloads.where(_kind() == source)
+    checked = chosen if "is_valid" in payloads.columns else validate_payloads(chosen)
     return checked.where(F.col("is_valid")).select("object_key", "metadata", "response")
 
 
@@ -399,6 +400,15 @@ def decode_places(payloads: DataFrame, country: str = "VN") -> DataFrame:
     )
 
 
+def model_history_long(payloads: DataFrame) -> DataFrame:
+    """Model air-history payloads as one row per non-null element; repeats stay."""
+    return pollutants_to_long(
+        decode_model_history_wide(payloads),
+        {v: POLLUTANT_CODES[v] for v in MODEL_AIR_VARIABLES},
+        ["object_key", "city_key", "ingested_at_utc", "grid_latitude", "grid_longitude", "time_utc"],
+    ).withColumnRenamed("time_utc", "observed_at_utc")
+
+
 def history_rows(payloads: DataFrame) -> DataFrame:
     """Model air-history payloads decoded, melted and merged into long history rows.
 
@@ -406,12 +416,7 @@ def history_rows(payloads: DataFrame) -> DataFrame:
     payloads disagree the latest ingestion wins, ties by the greatest object key,
     so replaying a payload or a copy of it changes nothing.
     """
-    wide = decode_model_history_wide(payloads)
-    long = pollutants_to_long(
-        wide,
-        {v: POLLUTANT_CODES[v] for v in MODEL_AIR_VARIABLES},
-        ["object_key", "city_key", "ingested_at_utc", "grid_latitude", "grid_longitude", "time_utc"],
-    ).withColumnRenamed("time_utc", "observed_at_utc")
+    long = model_history_long(payloads)
     merged = latest_payload_wins(long, ["city_key", "pollutant", "observed_at_utc"])
     return merged.select(
         "city_key",

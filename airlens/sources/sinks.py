@@ -44,6 +44,12 @@ def touched_partitions(stored: DataFrame, batch: DataFrame, partition_col: str)
     return stored.where(chosen | F.col(partition_col).isNull() if None in values else chosen)
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions that the rows have; a partition's rows are brought together first, so it gets few files."""
+    writer = rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(path)
+
+
 def merge_by_key(
     batch: DataFrame, path: str, keys: list[str], order_cols: list[str], partition_col: str
 ) -> DataFrame:
@@ -59,15 +65,9 @@ def merge_by_key(
     if table_exists(spark, path):
         combined = combined.checkpoint()
         stored = spark.read.parquet(path).withColumn("_from_batch", F.lit(False))
-        combined = touched_partitions(stored, combined, partition_col).unionByName(combined)
+        combined = touched_partitions(stored, combined, partition_col).unionByName(combined, allowMissingColumns=True)
     merged = current_versions(combined, keys, order_cols).checkpoint()
-    (
-        merged.drop("_from_batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    _overwrite_partitions(merged.drop("_from_batch"), path, partition_col)
     return merged.where("_from_batch").drop("_from_batch")
 
 
@@ -109,10 +109,5 @@ def replace_groups(
     else:
         combined = batch
     combined = combined.checkpoint(eager=True)
-    (
-        combined.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    _overwrite_partitions(combined, path, partition_col)
     return combined.count()

@@ -13,6 +13,7 @@ from airlens.operators.quality import check_run_audit
 from airlens.plans import history as hist
 from airlens.plans import ingest
 from airlens.plans import refresh
+from airlens.plans.forecast import serve
 from airlens.sources import payloads as PL
 from airlens.sources.archive import read_archive
 from airlens.sources.tables import Tables, schema_of
@@ -72,6 +73,68 @@ def test_readings_find_their_station_in_any_order(spark, tmp_path):
         assert [tuple(row) for row in rows] == [("hue", "3", "New name", 12.5)], label
 
 
+def test_a_moved_sensor_keeps_one_row_per_reading(spark, tmp_path):
+    """Another station lists the sensor later; made-up payloads that arrive together or one by one give the same rows."""
+    start = {"datetimeFrom": {"utc": "2025-01-01T03:00:00Z"}}
+    hours = _payload("1", PL.SOURCE_SENSOR_HOURS, {"results": [{"value": 12.5, "parameter": {"name": "pm25", "units": "µg/m³"}, "period": start}]}, sensor_id="7")
+    old, new = (_payload(key, PL.SOURCE_LOCATIONS, {"results": [{"id": station, "name": "S", "sensors": [{"id": 7, "parameter": {"name": "pm25"}}]}]}) for key, station in (("2", 3), ("3", 4)))
+    for label, batches in {"together": [[hours, old, new]], "one-by-one": [[hours], [old], [new]], "late": [[new], [hours], [old]]}.items():
+        for at, batch in enumerate(batches):
+            ingest.run_history_ingest(spark, spark.createDataFrame(batch, schema_of("raw_payloads")), str(tmp_path / label), f"run-{at}")
+        assert [r.station_id for r in Tables(spark, str(tmp_path / label)).air_quality_hourly.collect()] == ["4"], label
+
+
+def test_backfill_reloads_its_dates_only_and_adds_nothing_again(spark, sf01, tmp_path):
+    payloads, wh = Tables(spark, sf01).raw_payloads, str(tmp_path)
+    dated = payloads.withColumn("day", F.to_date(F.substring("metadata.interval_start", 1, 10)))
+    load = lambda *days: {r.data_date: r for r in ingest.run_history_backfill(spark, payloads, wh, *days).collect()}
+    stored = lambda: [_rows(spark.read.parquet(f"{wh}/{name}.parquet")) for name in ("air_quality_hourly", "weather_hourly", "pipeline_runs")]
+    load("2025-01-20", "2025-01-20")
+    before = stored()
+    report = load("2025-02-03", "2025-02-08")
+    assert sorted(report) == [dt.date(2025, 2, day) for day in range(3, 9)]
+    for day, row in report.items():
+        own = dated.where((F.col("day") == day) & F.col("metadata.source").isin(*PL.HISTORY_SOURCES)).drop("day")
+        valid = PL.validate_payloads(own).where("is_valid").count()
+        assert (row.payloads, row.payloads - row.rejected_payloads) == (own.count(), valid)
+        sensors = PL.decode_sensor_hours(own).select("sensor_id", "pollutant", "observed_at_utc").distinct()
+        assert (row.weather_rows, row.modeled_rows, row.observed_rows) == (PL.decode_weather_history(own).count(), PL.history_rows(own).count(), sensors.count())
+        assert row.status == ("FAILED" if not valid else "SUCCESS" if valid == row.payloads else "PARTIAL")
+    after = stored()
+    assert all(set(old) <= set(new) for old, new in zip(before, after)) and len(after[0]) > len(before[0])
+    assert load("2025-02-03", "2025-02-08") == report and stored() == after
+    checked = PL.validate_payloads(dated.limit(1)).withColumn("data_date", F.lit("2025-01-01").cast("date"))
+    assert [r.status for r in ingest.rows_by_date(checked, "2030-01-01", "2030-01-02").collect()] == ["FAILED"] * 2
+    assert ingest.rows_by_date(checked, "2025-02-08", "2025-02-03").count() == 0
+
+
+def _forecast(key, city, issued, value):
+    """A made-up air-forecast payload of two hours."""
+    hourly = {"time": ["2025-01-02T01:00", "2025-01-02T02:00"]} | {name: [value, value + 1] for name in PL.AIR_FORECAST_VARIABLES}
+    return key, {"source": PL.SOURCE_AIR_FORECAST, "city_key": city, "ingestion_timestamp_utc": issued}, json.dumps({"latitude": 16.0, "longitude": 107.0, "hourly": hourly})
+
+
+def test_forecast_cycle_serves_payloads_beside_stored_vintages(spark, tmp_path):
+    old, new = "2025-01-01T22:10:00Z", "2025-01-02T00:10:00Z"
+    stored = [("site", "7", old, 5.0), ("hue", "01", old, 5.0), ("rest", "01", new, 5.0)]
+    columns = "location_key string, province_code string, issued string, value double"
+    air = spark.createDataFrame(stored, columns).selectExpr(
+        "location_key", "province_code", "CAST(issued AS timestamp) AS forecast_issued_at_utc", "TIMESTAMP '2025-01-02 01:00:00Z' AS valid_at_utc", "'PM25' AS pollutant", "value", "'open_meteo_cams' AS source_name")
+    data, wh = str(tmp_path / "data"), str(tmp_path / "wh")
+    air.write.parquet(f"{data}/air_quality_forecast_hourly.parquet")
+    spark.createDataFrame([], schema_of("weather_forecast_hourly")).write.parquet(f"{data}/weather_forecast_hourly.parquet")
+    ingest.adopt_forecasts(Tables(spark, data), wh)
+    provinces = spark.createDataFrame([("01", "hue"), ("07", "x")], "province_code string, province_key string")
+    payloads = [_forecast("a", "hue", old, 9.0), _forecast("b", "site", new, 20.0), _forecast("c", "nowhere", new, 30.0)]
+    for batch in (payloads, payloads, [("d", *_forecast("b", "site", new, 20.0)[1:])]):
+        ingest.run_forecast_ingest(spark, spark.createDataFrame(batch, schema_of("raw_payloads")), provinces, wh, "r")
+        served = serve(Tables(spark, wh), provinces).collect()
+        assert sorted((r.location_key, r.province_code, r.pm25_ugm3) for r in served) == [
+            ("hue", "01", 9.0), ("hue", "01", 10.0), ("rest", "01", 5.0), ("site", "07", 20.0), ("site", "07", 21.0)]
+    issued = Tables(spark, wh).air_quality_forecast_hourly.groupBy("location_key").agg(F.count_distinct("forecast_issued_at_utc").alias("n")).collect()
+    assert {r.location_key: r.n for r in issued} == {"hue": 1, "rest": 1, "site": 2, "nowhere": 1}
+
+
 def test_run_without_valid_payload_is_audited_and_raises(spark, tmp_path):
     broken = spark.createDataFrame([("1", {"source": PL.SOURCE_WEATHER, "city_key": "hue"}, "no json")], schema_of("raw_payloads"))
     with pytest.raises(ingest.NothingIngested):
