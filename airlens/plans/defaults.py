@@ -15,3 +15,5 @@ MIN_PAIRS = 30
 TOP_K = 5
 RECENT_RUNS = 20
 HORIZON_HOURS = 72
+#: Corrections are learned from readings before this instant and shown on forecasts issued from it on.
+SPLIT_AT = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.operators import correction as C
 from airlens.operators import forecast as FC
 from airlens.operators import history as H
 from airlens.operators import index as X
@@ -24,6 +25,7 @@ from airlens.operators import verification as V
 from airlens.operators.forecast import newest_vintage
 from airlens.operators.joins import with_scalars
 from airlens.plans import defaults as D
+from airlens.plans.forecast import verification
 from airlens.session import checkpoint_root
 from airlens.sources import archive as A
 from airlens.sources.sinks import export_table, scratch_dir
@@ -165,6 +167,17 @@ def run_export_history(spark: SparkSession, data_dir: str, out_dir: str, start,
     return stored
 
 
+def run_forecast_correction(spark: SparkSession, data_dir: str, out_dir: str, split_at=D.SPLIT_AT) -> DataFrame:
+    """Learn corrections from the pairs before ``split_at``, store them, and apply them to the verified forecasts after it.
+
+    ``<out_dir>/correction`` holds the learned lines, for ``correct_forecasts`` to use on forecasts to come.
+    """
+    pairs = _store(verification(spark, data_dir).where("verification_status = 'VERIFIED'"), f"{out_dir}/pairs")
+    correction = _store(C.learn_correction(C.before(pairs, split_at)), f"{out_dir}/correction")
+    later = pairs.where(F.col("forecast_issued_at_utc") >= F.lit(split_at))
+    return C.correct_forecasts(later, correction)
+
+
 def run_archive(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Give payloads their archive identity and write the created envelopes once under their keys."""
     ident = A.archive_identity(payloads)
@@ -192,6 +205,14 @@ def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_archive(spark, Tables(spark, data_dir).raw_payloads, scratch_dir(spark, "archive"))
 
 
+def forecast_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = run_forecast_correction(spark, data_dir, scratch_dir(spark, "correction"))
+    return rows.select(
+        "location_key", "pollutant", "forecast_issued_at_utc", "valid_at_utc",
+        "forecast_concentration", "observed_concentration", "corrected_concentration",
+    )
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all payloads and read them back from the store."""
     root = scratch_dir(spark, "archive")
