@@ -24,9 +24,12 @@ def _pair(
     cutoff_hours: int,
     states: tuple[str, str, str],
     keep_unit: bool,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """Shared pairing: restrict to series the reference ever had, left-join the reference value at the valid hour.
 
+    ``series`` (location_key, pollutant) names them when ``reference`` holds only some of its hours.
+
     The series set and the values come from one projection with the same
     not-null keys, so both branches plan the same reference subtree and Spark
     reuses its exchange instead of building the reference twice.
@@ -42,9 +45,10 @@ def _pair(
     keyed = reference.where(
         F.col("city_key").isNotNull() & F.col("pollutant").isNotNull() & F.col("observed_hour_utc").isNotNull()
     ).select(*ref_cols)
-    series = keyed.groupBy("location_key", "pollutant").agg(
-        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(keyed.columns[2:])]
-    ).select("location_key", "pollutant")
+    if series is None:
+        series = keyed.groupBy("location_key", "pollutant").agg(
+            *[F.count(c).alias(f"_n{i}") for i, c in enumerate(keyed.columns[2:])]
+        ).select("location_key", "pollutant")
     forecasts = staged_air.join(series, ["location_key", "pollutant"], "left_semi")
     values = keyed.withColumn("_matched", F.col("_ref_value").isNotNull())
     joined = forecasts.join(values, ["location_key", "pollutant", "valid_at_utc"], "left")
@@ -74,10 +78,19 @@ def _pair(
     return out
 
 
-def verify_forecast(staged_air: DataFrame, hourly: DataFrame, as_of, cutoff_hours: int = 168) -> DataFrame:
-    """Pair every vintage with the observed µg/m³ city-hour value: VERIFIED, PENDING or UNVERIFIABLE."""
-    observed = hourly.where((F.col("source_type") == "observed") & (F.col("unit") == UGM3))
-    pairs = _pair(staged_air, observed, as_of, cutoff_hours, ("VERIFIED", "PENDING", "UNVERIFIABLE"), False)
+def observed_hours(hourly: DataFrame) -> DataFrame:
+    """City hours that can verify a forecast."""
+    return hourly.where((F.col("source_type") == "observed") & (F.col("unit") == UGM3))
+
+
+def verify_forecast(
+    staged_air: DataFrame, hourly: DataFrame, as_of, cutoff_hours: int = 168, series: DataFrame | None = None
+) -> DataFrame:
+    """Pair every vintage with the observed µg/m³ city-hour value: VERIFIED, PENDING or UNVERIFIABLE.
+
+    With only some city hours at hand, ``series`` names the (location_key, pollutant) that were ever observed.
+    """
+    pairs = _pair(staged_air, observed_hours(hourly), as_of, cutoff_hours, ("VERIFIED", "PENDING", "UNVERIFIABLE"), False, series)
     return pairs.select(
         "location_key",
         "pollutant",

@@ -95,7 +95,9 @@ def replace_groups(
     ``groups`` (group columns plus ``partition_col``) names the groups being
     restated; by default those present in the batch.  Passing them explicitly
     lets a recomputation remove groups that vanished.  Only the partitions of
-    those groups are rewritten.
+    those groups are rewritten.  One that loses its last group keeps a row whose
+    group columns are null, since Spark leaves partitions without rows as they
+    were; readers skip such rows.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
@@ -103,11 +105,12 @@ def replace_groups(
         groups = batch.select(*group_cols, partition_col).distinct()
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
-        stored_touched = touched_partitions(stored, groups, partition_col)
+        stored_touched = touched_partitions(stored, groups, partition_col).where(F.col(group_cols[0]).isNotNull())
         kept = stored_touched.join(groups.select(*group_cols).distinct(), group_cols, "left_anti")
-        combined = kept.unionByName(batch.select(*stored.columns))
+        combined = kept.unionByName(batch.select(*stored.columns)).checkpoint()
+        emptied = groups.select(partition_col).distinct().join(combined.select(partition_col).distinct(), partition_col, "left_anti")
+        combined = combined.unionByName(emptied, allowMissingColumns=True)
     else:
-        combined = batch
-    combined = combined.checkpoint(eager=True)
+        combined = batch.checkpoint()
     _overwrite_partitions(combined, path, partition_col)
     return combined.count()

@@ -2,10 +2,12 @@
 
 Observations arrive hours to weeks late and out of order.  Each micro-batch
 upserts its raw rows, recomputes the city hours of the (city, hour) groups it
-touched, and recomputes verification for the (location, pollutant) series it
-touched.  No watermark drops late rows: an observation verifies a forecast at
-any age, so the verification cutoff is only a status rule, never a state limit.
-After the stream drains, the verification table equals the batch result.
+touched, and restates the verification rows of exactly these hours.  Only when a
+series (location, pollutant) is observed for the first time, or loses its last
+usable reading, do all its rows change.  No watermark drops late rows: an
+observation verifies a forecast at any age, so the verification cutoff is only a
+status rule, never a state limit.  After the stream drains, the verification
+table equals the batch result.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from airlens.functions.calendar import hour_of, utc_date
 from airlens.operators import history as H
 from airlens.operators import staging as S
 from airlens.operators import verification as V
-from airlens.sources.sinks import merge_by_key, replace_groups
+from airlens.session import checkpoint_root
+from airlens.sources.sinks import merge_by_key, replace_groups, table_exists, touched_partitions
 from airlens.sources.tables import Tables, schema_of
 
 VERIFICATION_COLUMNS = [
@@ -42,40 +45,70 @@ def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     )
 
 
-def reconcile_batch(batch: DataFrame, data_dir: str, warehouse: str, as_of, cutoff_hours: int) -> None:
+SERIES = ["location_key", "pollutant"]
+
+
+def _staged_forecasts(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """All forecasts, staged once per warehouse and stored by valid date."""
+    path = f"{warehouse}/staged_forecasts"
+    if not table_exists(spark, path):
+        staged = S.stage_air_forecast(Tables(spark, data_dir).air_quality_forecast_hourly)
+        dated = staged.withColumn("valid_date", utc_date("valid_at_utc"))
+        dated.hint("rebalance", "valid_date").write.mode("overwrite").partitionBy("valid_date").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _restate_hours(batch: DataFrame, data_dir: str, warehouse: str) -> DataFrame:
+    """Merge the batch's readings and recompute the city hours that they belong to; returns these."""
     spark = batch.sparkSession
-    tables = Tables(spark, data_dir)
-    raw_path, hourly_path, verify_path = (f"{warehouse}/{n}" for n in ("raw_observations", "city_hourly", "verification"))
-    rows = batch.withColumn("observed_date", utc_date("observed_at_utc"))
-    merge_by_key(rows, raw_path, S.MEASUREMENT_KEY, ["loaded_at_utc"], "observed_date")
-
-    touched = batch.select("city_key", hour_of("observed_at_utc").alias("observed_hour_utc")).distinct()
-    raw = spark.read.parquet(raw_path).drop("observed_date")
-    raw_touched = raw.join(
-        touched, [raw.city_key == touched.city_key,
-                                      hour_of(raw.observed_at_utc) == touched.observed_hour_utc], "left_semi"
-    )
-    weather = S.stage_weather(tables.weather_hourly).join(touched, ["city_key", "observed_hour_utc"],
-                                                          "left_semi")
-    restated = H.city_hourly(S.stage_measurements(raw_touched), weather).withColumn(
-        "observed_date", utc_date("observed_hour_utc")
-    )
+    raw_path, hourly_path = f"{warehouse}/raw_observations", f"{warehouse}/city_hourly"
+    merge_by_key(batch.withColumn("observed_date", utc_date("observed_at_utc")), raw_path, S.MEASUREMENT_KEY, ["loaded_at_utc"], "observed_date")
+    hour = hour_of("observed_at_utc")
+    touched = batch.select("city_key", hour.alias("observed_hour_utc"), utc_date("observed_at_utc").alias("observed_date")).distinct()
+    raw = touched_partitions(spark.read.parquet(raw_path), touched, "observed_date").withColumn("observed_hour_utc", hour)
+    keys = ["city_key", "observed_hour_utc"]
+    readings = raw.join(touched, keys, "left_semi").drop("observed_hour_utc", "observed_date")
+    weather = S.stage_weather(Tables(spark, data_dir).weather_hourly).join(touched, keys, "left_semi")
+    restated = H.city_hourly(S.stage_measurements(readings), weather).withColumn("observed_date", utc_date("observed_hour_utc")).checkpoint()
     # Groups with no unflagged reading vanish from the mart, so every touched (city, hour) group is replaced.
-    touched_groups = touched.withColumn("observed_date", utc_date("observed_hour_utc"))
-    replace_groups(restated, hourly_path, ["city_key", "observed_hour_utc"], "observed_date", touched_groups)
-
-    series = batch.where(F.col("source_type") == "observed").select(
-        F.col("city_key").alias("location_key"), "pollutant"
-    ).distinct()
-    hourly = spark.read.parquet(hourly_path).drop("observed_date")
-    forecasts = S.stage_air_forecast(tables.air_quality_forecast_hourly).join(
-        series, ["location_key", "pollutant"], "left_semi"
-    )
-    hourly_series = hourly.join(
-        series.withColumnRenamed("location_key", "city_key"), ["city_key", "pollutant"], "left_semi"
-    )
-    verified = V.verify_forecast(forecasts, hourly_series, as_of, cutoff_hours).select(*VERIFICATION_COLUMNS)
-    replace_groups(verified, verify_path, ["location_key", "pollutant"], "location_key")
+    replace_groups(restated, hourly_path, keys, "observed_date", touched)
+    return restated
+
+
+def reconcile_batch(batch: DataFrame, data_dir: str, warehouse: str, as_of, cutoff_hours: int) -> None:
+    """Bring the warehouse's tables up to date with a batch of readings; repeating a batch changes nothing."""
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    series_path = f"{warehouse}/observed_series"
+    restated = _restate_hours(batch, data_dir, warehouse)
+    own = batch.where(F.col("source_type") == "observed")
+    hours = own.select(F.col("city_key").alias("location_key"), "pollutant", hour_of("observed_at_utc").alias("valid_at_utc")).distinct()
+
+    observed = V.observed_hours(restated).select(F.col("city_key").alias("location_key"), "pollutant").distinct()
+    known = spark.read.parquet(series_path) if table_exists(spark, series_path) else spark.createDataFrame([], "location_key string, pollutant string, series_group int")
+    known = known.where(F.col("location_key").isNotNull()).select(*SERIES).checkpoint()
+    # A known series without a value in the batch's hours may still have one elsewhere.
+    doubtful = hours.select(*SERIES).distinct().join(observed, SERIES, "left_anti").join(known, SERIES, "left_semi").checkpoint()
+    gone = doubtful
+    if not doubtful.isEmpty():
+        elsewhere = V.observed_hours(spark.read.parquet(f"{warehouse}/city_hourly")).withColumnRenamed("city_key", "location_key")
+        gone = doubtful.join(elsewhere, SERIES, "left_anti").checkpoint()
+    changed = observed.join(known, SERIES, "left_anti").unionByName(gone).checkpoint()
+
+    staged = _staged_forecasts(spark, data_dir, warehouse)
+    days = hours.select(utc_date("valid_at_utc").alias("valid_date")).distinct()
+    touched = touched_partitions(staged, days, "valid_date").join(hours, [*SERIES, "valid_at_utc"], "left_semi").join(changed, SERIES, "left_anti")
+    if not changed.isEmpty():
+        touched = touched.unionByName(staged.join(changed, SERIES, "left_semi"))
+    touched = touched.checkpoint()
+    current = known.unionByName(observed).distinct().join(gone, SERIES, "left_anti")
+    verified = V.verify_forecast(touched.drop("valid_date"), restated, as_of, cutoff_hours, current).select(*VERIFICATION_COLUMNS)
+    verified = verified.withColumn("valid_date", utc_date("valid_at_utc"))
+    group = [*SERIES, "valid_at_utc"]
+    replace_groups(verified, f"{warehouse}/verification", group, "valid_date", touched.select(*group, "valid_date").distinct())
+    # Last, so that a batch that failed before finds its new series new again.
+    split = F.pmod(F.xxhash64(*SERIES), F.lit(4)).cast("int")
+    replace_groups(changed.join(gone, SERIES, "left_anti").withColumn("series_group", split), series_path, SERIES, "series_group", changed.withColumn("series_group", split))
 
 
 def start_reconcile_stream(
@@ -99,4 +132,5 @@ def start_reconcile_stream(
 
 
 def reconciled_verification(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/verification").select(*VERIFICATION_COLUMNS)
+    rows = spark.read.parquet(f"{warehouse}/verification")
+    return rows.where(F.col("location_key").isNotNull()).select(*VERIFICATION_COLUMNS)

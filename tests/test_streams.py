@@ -8,7 +8,7 @@ from airlens.operators import alerts as AL
 from airlens.plans import defaults as D
 from airlens.plans import forecast as fplans
 from airlens.plans import ingest
-from airlens.sources.tables import Tables
+from airlens.sources.tables import Tables, schema_of
 from airlens.streaming import alert_stream as AS
 from airlens.streaming import ingest_stream as IS
 from airlens.streaming import late_data as LD
@@ -62,6 +62,31 @@ def test_late_data_stream_equals_batch(spark, sf001, tmp_path):
     _same(streamed, batch, LD.VERIFICATION_COLUMNS)
 
 
+def test_a_series_that_loses_its_only_reading_is_forgotten(spark, tmp_path):
+    """Made-up readings and forecasts: the reading is flagged later, and comes back after that."""
+    data, wh = str(tmp_path / "data"), str(tmp_path / "wh")
+    at = pd.Timestamp("2025-03-28 05:00:00", tz="UTC").to_pydatetime()
+    forecasts = [(place, "pm25", at - pd.Timedelta(hours=3), at + pd.Timedelta(hours=24 * ahead), 9.0, "m") for place in ("hue", "other") for ahead in (0, 1)]
+    spark.createDataFrame(forecasts, "location_key string, pollutant string, forecast_issued_at_utc timestamp, valid_at_utc timestamp, value double, source_name string").write.parquet(f"{data}/air_quality_forecast_hourly.parquet")
+    spark.createDataFrame([], schema_of("weather_hourly")).write.parquet(f"{data}/weather_hourly.parquet")
+
+    def arrive(place, loaded, flagged, value=5.0):
+        row = [(place, "s", "pm25", "µg/m³", at, value, flagged, "n", "observed", at + pd.Timedelta(hours=loaded))]
+        batch = spark.createDataFrame(row, "city_key string, station_id string, pollutant string, unit string, observed_at_utc timestamp, value double, flagged boolean, source_name string, source_type string, loaded_at_utc timestamp")
+        batch = spark.createDataFrame([], schema_of("air_quality_hourly")).unionByName(batch, allowMissingColumns=True)
+        LD.reconcile_batch(batch, data, wh, D.AS_OF, D.VERIFICATION_CUTOFF_HOURS)
+        return sorted((r.location_key, r.verification_status) for r in LD.reconciled_verification(spark, wh).collect())
+
+    both = [("hue", "PENDING"), ("hue", "VERIFIED")]
+    assert arrive("hue", 1, False) == both
+    assert arrive("hue", 2, True) == []
+    assert arrive("other", 2, True) == []
+    assert arrive("hue", 3, False) == both == arrive("hue", 3, False)
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "wh/verification").glob("*/part-*") if "03-29" in str(f)}
+    before = files()
+    assert arrive("hue", 4, False, value=7.0) == both and files() == before  # the other day's rows are left alone
+
+
 def _cooldown_reference(decisions: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     """Brute force: walk each rule's rows in time order, remembering the last send."""
     merged = decisions.merge(rules[["subscription_id", "cooldown_minutes"]], on="subscription_id")
