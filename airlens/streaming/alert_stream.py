@@ -1,17 +1,23 @@
-"""Alert rules over a stream of snapshots, with the last send per rule held as state.
+"""Alert rules over a stream of snapshots, with the recent sends per rule held as state.
 
 Snapshots stream in and are joined to the static rules; the batch decision
 chain (stale data, unreliable source, quiet hours, threshold) is applied as
-expressions.  The cooldown depends on the last *sent* alert, which a window
+expressions.  The cooldown depends on the last *sent* alerts, which a window
 ``lag`` cannot express, so each rule's rows go through
-``applyInPandasWithState``: rows are taken in time order and a would-be send
-within ``cooldown_minutes`` of the rule's last send (by valid hour) becomes
-``COOLDOWN``.  State is one timestamp per rule, so it is bounded by the rule
-table and needs no expiry.
+``applyInPandasWithState``: rows are taken in time order, and a would-be send
+less than ``cooldown_minutes`` from another send of the rule, by valid hour,
+becomes ``COOLDOWN``.  A late snapshot is compared with the sends around its own
+hour, not with the last one alone.
+
+Snapshots may be up to ``late_by`` older than the newest fetch; older ones are
+left out.  What can no longer matter is forgotten: repeated snapshots and sends
+when they fall behind that, and a rule's whole state when a timer finds it
+unused.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,40 +33,58 @@ OUTPUT_SCHEMA = (
     "subscription_id string, location_key string, metric string, valid_at_utc timestamp, "
     "fetched_at_utc timestamp, value double, decision string, alert_key string"
 )
-STATE_SCHEMA = "last_sent_utc timestamp"
+STATE_SCHEMA = "sent_utc array<timestamp>"
+LATE_BY = "2 days"
 
 
-def apply_cooldown(rows: pd.DataFrame, last_sent: pd.Timestamp | None) -> tuple[pd.DataFrame, pd.Timestamp | None]:
-    """Turn sends within the cooldown of the previous send into ``COOLDOWN``; rows in valid-then-fetch order."""
+def apply_cooldown(rows: pd.DataFrame, sent: list[pd.Timestamp]) -> tuple[pd.DataFrame, list[pd.Timestamp]]:
+    """Turn sends within the cooldown of another send into ``COOLDOWN``; rows in valid-then-fetch order.
+
+    Returns the rows and the valid hours of all sends, earlier ones included.
+    """
     rows = rows.sort_values(["valid_at_utc", "fetched_at_utc", "value"], kind="mergesort", na_position="last")
-    decisions = []
+    decisions, sent = [], sorted(sent)
     for decision, valid, cooldown in zip(rows["decision"], rows["valid_at_utc"], rows["cooldown_minutes"]):
         if decision == "SEND":
             hour = valid.floor("h")
-            if last_sent is not None and hour - last_sent < pd.Timedelta(minutes=int(cooldown)):
+            at = bisect.bisect(sent, hour)
+            if any(abs(hour - other) < pd.Timedelta(minutes=int(cooldown)) for other in sent[max(at - 1, 0) : at + 1]):
                 decision = "COOLDOWN"
             else:
-                last_sent = hour
+                sent.insert(at, hour)
         decisions.append(decision)
-    out = rows.assign(decision=decisions)
-    return out, last_sent
+    return rows.assign(decision=decisions), sent
+
+
+def still_needed(sent: list[pd.Timestamp], cooldown_minutes: int, watermark_ms: int) -> list[pd.Timestamp]:
+    """Sends that a snapshot to come may still be compared with."""
+    oldest = pd.Timestamp(watermark_ms, unit="ms") - pd.Timedelta(minutes=cooldown_minutes)
+    return [hour for hour in sent if hour > oldest]
 
 
 def _cooldown_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_sent = pd.Timestamp(state.get[0]) if state.exists and state.get[0] is not None else None
+    if state.hasTimedOut:
+        state.remove()
+        return
     frames = list(batches)
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    out, last_sent = apply_cooldown(rows, last_sent)
-    if last_sent is not None:
-        state.update((last_sent.to_pydatetime(),))
+    sent = [pd.Timestamp(hour) for hour in state.get[0]] if state.exists else []
+    out, sent = apply_cooldown(pd.concat(frames, ignore_index=True), sent)
+    cooldown, watermark = int(out["cooldown_minutes"].max()), state.getCurrentWatermarkMs()
+    sent = still_needed(sent, cooldown, watermark)
+    if sent:
+        state.update(([hour.to_pydatetime() for hour in sent],))
+        # By then the newest send has fallen behind, too.
+        state.setTimeoutTimestamp(max(watermark, int(sent[-1].timestamp() * 1000)) + cooldown * 60_000 + 1)
+    elif state.exists:
+        state.remove()
     yield out[["subscription_id", "location_key", "metric", "valid_at_utc", "fetched_at_utc", "value", "decision",
                "alert_key"]]
 
 
 def decisions_with_cooldown(snapshots: DataFrame, rules: DataFrame, as_of) -> DataFrame:
-    """Decision rows (stream or batch) with the cooldown applied per rule through keyed state."""
+    """Decision rows of a stream with a watermark on ``fetched_at_utc``, the cooldown applied per rule through state."""
     ship_package(snapshots.sparkSession)
     joined = snapshots.join(rules, ["location_key", "metric"], "inner")
     decided = decide_rows(joined, as_of).select(
@@ -68,7 +92,7 @@ def decisions_with_cooldown(snapshots: DataFrame, rules: DataFrame, as_of) -> Da
         "alert_key", "cooldown_minutes",
     )
     return decided.groupBy("subscription_id").applyInPandasWithState(
-        _cooldown_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _cooldown_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -90,9 +114,11 @@ def start_alert_stream(
     checkpoint: str,
     as_of,
     file_glob: str = "*.parquet",
+    late_by: str = LATE_BY,
 ) -> StreamingQuery:
     """Evaluate snapshots arriving in ``folder`` against ``rules``; decisions are appended to Parquet."""
-    decisions = decisions_with_cooldown(snapshot_stream(spark, folder, file_glob).dropDuplicates(), rules, as_of)
+    snapshots = snapshot_stream(spark, folder, file_glob).withWatermark("fetched_at_utc", late_by)
+    decisions = decisions_with_cooldown(snapshots.dropDuplicatesWithinWatermark(), rules, as_of)
     return (
         decisions.writeStream.format("parquet")
         .option("path", out_path)

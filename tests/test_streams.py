@@ -131,8 +131,30 @@ def test_cooldown_blocks_sends_until_it_passes():
             "cooldown_minutes": [180] * 5,
         }
     )
-    out, last = AS.apply_cooldown(rows, None)
+    out, sent = AS.apply_cooldown(rows, [])
     assert list(out["decision"]) == ["SEND", "COOLDOWN", "BELOW_THRESHOLD", "SEND", "SEND"]
-    assert last == t0 + pd.Timedelta(hours=6)
-    again, _ = AS.apply_cooldown(rows.iloc[[1]], t0)
-    assert list(again["decision"]) == ["COOLDOWN"]
+    assert sent == [t0 + pd.Timedelta(hours=h) for h in (0, 3, 6)]
+    for hour, decision in ((1, "COOLDOWN"), (-1, "COOLDOWN"), (-4, "SEND"), (9, "SEND")):  # late ones have sends around them
+        again, _ = AS.apply_cooldown(rows.iloc[[0]].assign(valid_at_utc=t0 + pd.Timedelta(hours=hour)), sent)
+        assert list(again["decision"]) == [decision]
+
+
+def test_cooldown_over_several_files_with_bounded_state(spark, tmp_path):
+    """A made-up snapshot every 6 hours for 40 days, some of them late or repeated, each day in a file of its own."""
+    start = pd.Timestamp("2025-01-01 00:00:00", tz="UTC")
+    rules = spark.createDataFrame([("r", "hue", "pm25", 35.0, "above", None, None, 720, 10**7)], schema_of("alert_rules"))
+    incoming, out, ck = (str(tmp_path / name) for name in ("incoming", "out", "ck"))
+    sent = []
+    for day in range(40):
+        hours = [start + pd.Timedelta(hours=24 * day + h) for h in (0, 6, 12, 18) if (day, h) != (20, 12)]
+        hours += [start + pd.Timedelta(hours=24 * 20 + 12)] * (day == 21) + [start] * (day == 30)  # a day late; a month late
+        rows = [("hue", "pm25", h.to_pydatetime(), h.to_pydatetime(), 50.0, "modeled", "MODELED_ONLY") for h in hours for _ in range(1 + (day == 5))]
+        spark.createDataFrame(rows, schema_of("alert_snapshots")).coalesce(1).write.parquet(f"{incoming}/{day:02}")
+    query = AS.start_alert_stream(spark, incoming, rules, out, ck, D.AS_OF)
+    query.awaitTermination()
+    got = spark.read.parquet(out).toPandas()
+    assert len(got) == 160  # each snapshot once, the one that came a month late left out
+    sent = sorted(got[got.decision == "SEND"].valid_at_utc)
+    assert all(b - a >= pd.Timedelta(hours=12) for a, b in zip(sent, sent[1:])) and len(sent) == 80
+    kept = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) < 25  # the snapshots of five days and one rule, out of forty days
