@@ -2,40 +2,50 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
+import json
 import unicodedata
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters whose compatibility decomposition does not reach a base letter.
-_EXTRA_FOLDS = {"đ": "d", "Đ": "d", "ø": "o", "Ø": "o", "ł": "l", "Ł": "l"}
+# Code points that case-folding or compatibility decomposition can change: the basic plane without private use, and the
+# blocks beyond it with styled letters, enclosed letters and compatibility ideographs.
+_FOLDABLE = (range(0x00, 0xD800), range(0xF900, 0x10000), range(0x1D400, 0x1D800), range(0x1F100, 0x1F300), range(0x2F800, 0x2FA20))
 
-# Unicode blocks holding precomposed Latin letters (Latin-1 to Latin Extended Additional).
-_LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
 
+@functools.cache
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    """What each character folds to: two strings for ``translate``, and those that become several characters.
 
-def _fold_table() -> tuple[str, str]:
-    """(from, to) strings for ``translate``: each precomposed Latin letter to its lower-case base letter.
-
-    Generated from the Unicode decomposition data rather than listed by hand.
+    Characters that vanish stand at the end of the first string, without a partner in the second.
     """
-    src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for code in range(lo, hi + 1):
-            ch = chr(code)
-            if ch in _EXTRA_FOLDS:
-                continue
-            base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)).lower()
-            if len(base) == 1 and base != ch and base.isascii():
-                src.append(ch)
-                dst.append(base)
-    for ch, base in _EXTRA_FOLDS.items():
-        src.append(ch)
-        dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-_FOLD_FROM, _FOLD_TO = _fold_table()
+    one, several, gone = {}, {}, []
+    for code in itertools.chain(*_FOLDABLE):
+        char = chr(code)
+        folded = char.casefold().replace("đ", "d")
+        folded = "".join(c for c in unicodedata.normalize("NFKD", folded) if not unicodedata.combining(c))
+        if not folded:
+            gone.append(char)
+        elif len(folded) > 1:
+            several[char] = folded
+        elif folded != char:
+            one[char] = folded
+    return "".join([*one, *gone]), "".join(one.values()), several
+
+
+def _as_class(chars: Iterable[str]) -> str:
+    """A class of Java's regular expressions that holds exactly these characters."""
+    runs: list[list[int]] = []
+    for code in sorted(map(ord, chars)):
+        if runs and code == runs[-1][1] + 1:
+            runs[-1][1] = code
+        else:
+            runs.append([code, code])
+    return "[" + "".join(f"\\x{{{low:X}}}-\\x{{{high:X}}}" for low, high in runs) + "]"
+
 
 # White space as Unicode defines it: ASCII white space, every space, line and
 # paragraph separator (no-break and ideographic spaces included, which
@@ -45,25 +55,16 @@ WHITE_SPACE_RUN = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
 
 
 def fold_name(text: Column) -> Column:
-    """Case-fold, map đ to d, strip accents, collapse white space and trim.
+    """Case-fold, map đ to d, decompose for compatibility, strip accents, collapse white space and trim.
 
-    Precomposed Latin letters are mapped by a generated ``translate`` table and
-    any remaining combining marks are removed, which covers Vietnamese text; it
-    is narrower than full NFKD for other scripts.
+    One pass replaces single characters.  Only texts with characters that become several, such as ß, ligatures or
+    Hangul syllables, are taken apart.
     """
-    lowered = F.lower(text)
-    folded = F.translate(lowered, _FOLD_FROM, _FOLD_TO)
-    stripped = F.regexp_replace(folded, r"\p{M}+", "")
-    return F.trim(F.regexp_replace(stripped, WHITE_SPACE_RUN, " "))
-
-
-def fold_python(text: str | None) -> str:
-    """Reference folding in plain Python (NFKD), for small local checks."""
-    if text is None:
-        return ""
-    t = text.casefold().replace("đ", "d")
-    t = "".join(c for c in unicodedata.normalize("NFKD", t) if not unicodedata.combining(c))
-    return " ".join(t.split())
+    source, target, several = _fold_tables()
+    longer = F.from_json(F.lit(json.dumps(several)), "map<string, string>")
+    spelled = F.array_join(F.transform(F.split(text, ""), lambda c: F.coalesce(F.try_element_at(longer, c), c)), "")
+    folded = F.translate(F.when(text.rlike(_as_class(several)), spelled).otherwise(text), source, target)
+    return F.trim(F.regexp_replace(folded, WHITE_SPACE_RUN, " "))
 
 
 URL_QUERY = r"(https?://[^\s?]*)\?[^\s]*"

@@ -1,12 +1,14 @@
 """Accent folding in Spark against plain-Python NFKD folding, over stored texts and generated ones."""
 
 import os
+import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airlens.functions.text import fold_name, fold_python
+from airlens.functions.text import fold_name
+from airlens.operators import places
 
 # Vietnamese letters in both cases, ASCII, digits and white space of several kinds
 # (tab, newline, no-break, ideographic, narrow no-break, en quad).
@@ -18,6 +20,36 @@ ALPHABET = (
 )
 
 
+EXPECTED = {
+    "Thành phố Hà Nội": "thanh pho ha noi",
+    "  ĐÀ\tNẴNG\u3000": "da nang",
+    "Straße STRASSE ẞ": "strasse strasse ss",
+    "Ｈａ　Ｎｏｉ": "ha noi",
+    "ﬁn ﬀ ĳ": "fin ff ij",
+    "e\u0301 İ ΑΣ ς": "e i ασ σ",
+    "한": "\u1112\u1161\u11ab",
+    "𝐇𝐮𝐞 ½": "Hue 1\u20442",  # styled letters are decomposed after their case is folded
+}
+
+
+def fold_python(text):
+    text = "".join(c for c in unicodedata.normalize("NFKD", text.casefold().replace("đ", "d")) if not unicodedata.combining(c))
+    return " ".join(text.split())
+
+
+def test_names_fold_as_written_here(spark):
+    assert _folded(spark, list(EXPECTED)) == EXPECTED
+
+
+def test_searches_ignore_width_accents_and_ligatures(spark):
+    provinces = spark.createDataFrame([("01", "ha_noi", "Thành phố Hà Nội", "Hà Nội", 21.0, 105.8), ("02", "x", "Straße", "ß", 20.0, 105.0)],
+                                      "province_code string, province_key string, province_name string, anchor_name string, latitude double, longitude double")
+    queries = spark.createDataFrame(list(enumerate(["Ｈａ Noi", "STRASS", "nội", " ", None])), "query_id long, query string")
+    assert {(r.query_id, r.province_key, r.match_rank) for r in places.match_provinces(queries, provinces).collect()} == {(0, "ha_noi", 0), (1, "x", 0), (2, "ha_noi", 1)}
+    hits = spark.createDataFrame([("Strasse", "STRAßE 5"), ("ﬁeld", "Fi"), ("a", ""), ("b", "c")], "name string, request_name string")
+    assert {r.name for r in places.relevant_places(hits).collect()} == {"Strasse", "ﬁeld"}
+
+
 def _folded(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     return {r["t"]: r["f"] for r in df.select("t", fold_name(F.col("t")).alias("f")).collect()}
