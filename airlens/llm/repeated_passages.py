@@ -34,8 +34,11 @@ class _Chunk:
     """All windows of the documents of one chunk, and which of them repeat within it."""
 
     def __init__(self, ids: np.ndarray, texts: list[bytes], width: int):
-        self.words = [text.split() for text in texts]
-        hashed = [rolling_hashes(hash_words(words), width) if len(words) >= width else np.zeros(0, np.uint64) for words in self.words]
+        self.texts, self.lengths, hashed = texts, [], []
+        for text in texts:  # words take several times the memory of their text, so only one text's stand at a time
+            words = text.split()
+            self.lengths.append(len(words))
+            hashed.append(rolling_hashes(hash_words(words), width) if len(words) >= width else np.zeros(0, np.uint64))
         self.counts = [len(h) for h in hashed]
         owner = np.repeat(ids, self.counts)
         hashes = np.concatenate([*hashed, np.zeros(0, np.uint64)])
@@ -129,7 +132,8 @@ def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_B
         earlier = np.concatenate([*marks, np.zeros(0, np.uint8)]).astype(bool)
         repeated = chunk.repeated | earlier[chunk.place] if len(chunk.place) else chunk.repeated
         intervals, kept, lost, at = [], [], [], 0
-        for words, count in zip(chunk.words, chunk.counts, strict=True):
+        for text, count in zip(chunk.texts, chunk.counts, strict=True):
+            words = text.split()
             starts = np.flatnonzero(repeated[at : at + count])
             at += count
             gaps = np.flatnonzero(np.diff(starts) > width)
@@ -146,7 +150,7 @@ def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_B
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
-                "n_words": pa.array(map(len, chunk.words), pa.int64()),
+                "n_words": pa.array(chunk.lengths, pa.int64()),
                 "n_removed": pa.array(lost, pa.int64()),
                 "removed": pa.array(intervals, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                 "kept": pa.array(kept, pa.binary()).cast(pa.string()),
