@@ -1,9 +1,9 @@
-"""Forecasts for user-requested points, built from archived forecast payloads.
+"""Forecasts for user-requested points, fetched on demand.
 
-A valid point takes the forecast of the nearest forecast location (by the
-coordinates each location was requested at): for every hour, the newest air
-vintage covering it, inner joined with the newest weather vintage covering the
-same hour, and scored like serving.  Unlike serving, lead is whole elapsed hours (never below 0) and
+Each fetch holds two provider responses for one point: air quality and weather.
+A point is served from its newest fetch in which both are valid, so an error or
+a truncated answer leaves the one before it in use.  Hours are scored like
+serving, but lead is whole elapsed hours since the fetch (never below 0) and
 confidence has no vintage test.
 """
 
@@ -13,110 +13,81 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import scoring as SC
-from airlens.functions.geo import haversine_km
+from airlens.functions.calendar import local_wall_clock
 from airlens.operators.places import validate_points
 from airlens.sources import payloads as PL
 
+# Provider variable -> column of a point's forecast.
+AIR_COLUMNS = {variable: f"{code}_ugm3" for variable, code in PL.POLLUTANT_CODES.items()}
+WEATHER_COLUMNS = {
+    "temperature_2m": "temperature_c",
+    "apparent_temperature": "apparent_temperature_c",
+    "relative_humidity_2m": "relative_humidity_pct",
+    "precipitation_probability": "precipitation_probability_pct",
+    "precipitation": "precipitation_mm",
+    "wind_speed_10m": "wind_speed_kmh",
+    "wind_direction_10m": "wind_direction_deg",
+    "uv_index": "uv_index",
+}
 
-def forecast_locations(payloads: DataFrame) -> DataFrame:
-    """Distinct forecast locations with the coordinates they were requested at."""
-    params = F.col("metadata.api_request_parameters")
+
+def newest_valid_fetches(fetches: DataFrame) -> DataFrame:
+    """Per point, the newest fetch whose two responses are both valid; ties go to the greater fetch id."""
+    air = PL.is_complete_hourly(F.col("air_response"), PL.SOURCE_AIR_FORECAST)
+    weather = PL.is_complete_hourly(F.col("weather_response"), PL.SOURCE_WEATHER_FORECAST)
     return (
-        payloads.where(F.col("metadata.source") == PL.SOURCE_AIR_FORECAST)
-        .select(
-            F.col("metadata.city_key").alias("location_key"),
-            params["latitude"].try_cast("double").alias("latitude"),
-            params["longitude"].try_cast("double").alias("longitude"),
-        )
-        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .groupBy("location_key")
-        .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
+        fetches.where(air & weather)
+        .groupBy("point_id")
+        .agg(F.max(F.struct("fetched_at_utc", "fetch_id", "air_response", "weather_response")).alias("_f"))
+        .select("point_id", "_f.*")
     )
 
 
-def nearest_forecast_location(points: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each valid point with its nearest forecast location (one array row broadcast to all points)."""
-    arr = locations.agg(
-        F.array_sort(F.collect_list(F.struct("location_key", "latitude", "longitude"))).alias("_locs")
-    ).withColumn("_one", F.lit(1))
-    valid = validate_points(points).where(F.col("is_valid")).withColumn("_one", F.lit(1))
-    joined = valid.join(F.broadcast(arr), "_one")
-    best = F.array_min(
-        F.transform(
-            F.col("_locs"),
-            lambda loc: F.struct(
-                haversine_km(F.col("latitude"), F.col("longitude"), loc["latitude"], loc["longitude"]).alias("km"),
-                loc["location_key"].alias("location_key"),
-            ),
-        )
-    )
-    return joined.select(
-        "point_id",
-        F.col("location_key").alias("point_key"),
-        F.col("latitude").alias("requested_latitude"),
-        F.col("longitude").alias("requested_longitude"),
-        "requested_at_utc",
-        best["location_key"].alias("source_location_key"),
-        best["km"].alias("source_km"),
-    )
-
+def point_forecast(points: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per valid point, the hours that its air and weather forecasts share, scored for outdoor activity.
 
-def point_forecast(points: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Per valid point and hour: inner join of point air and weather forecasts, scored for outdoor activity."""
-    air = PL.latest_payload_wins(
-        PL.decode_air_forecast_wide(payloads).select(
-            "location_key",
-            F.col("time_utc").alias("valid_at_utc"),
-            "ingested_at_utc",
-            "object_key",
-            "forecast_issued_at_utc",
-            F.col("pm2_5").alias("pm25_ugm3"),
-            F.col("pm10").alias("pm10_ugm3"),
-            "grid_latitude",
-            "grid_longitude",
-        ),
-        ["location_key", "valid_at_utc"],
+    Points without a valid fetch have no rows.  Both responses stand in one row, so an hour's weather is looked up
+    there, without a join.
+    """
+    valid = validate_points(points).where("is_valid").withColumnsRenamed(
+        {"latitude": "requested_latitude", "longitude": "requested_longitude", "location_key": "point_key"}
     )
-    weather_rows = PL.decode_weather_forecast(payloads).select(
-        "location_key",
-        "valid_at_utc",
-        F.col("forecast_issued_at_utc").alias("ingested_at_utc"),
-        F.lit("").alias("object_key"),
-        F.col("temperature_2m").alias("temperature_c"),
-        F.col("apparent_temperature").alias("apparent_temperature_c"),
-        F.col("precipitation_probability").alias("precipitation_probability_pct"),
-        "uv_index",
+    parsed = (
+        newest_valid_fetches(fetches)
+        .join(valid, "point_id")
+        .withColumn("_air", F.from_json("air_response", PL.HOURLY_SCHEMA))
+        .withColumn("_weather", F.from_json("weather_response", PL.HOURLY_SCHEMA))
+        .withColumn("_weather_times", F.transform("_weather.hourly.time", PL.parse_instant))
+        .select("*", F.posexplode("_air.hourly.time").alias("_at", "_time"))
+        .withColumn("valid_at_utc", PL.parse_instant(F.col("_time")))
+        .withColumn("_weather_at", F.array_position("_weather_times", F.col("valid_at_utc")).cast("int") - 1)
+        .where("_weather_at >= 0")
     )
-    weather = PL.latest_payload_wins(weather_rows, ["location_key", "valid_at_utc"]).drop(
-        "ingested_at_utc", "object_key"
-    )
-    wide = air.join(weather, ["location_key", "valid_at_utc"], "inner")
-    located = nearest_forecast_location(points, forecast_locations(payloads))
-    rows = located.join(wide.withColumnRenamed("location_key", "source_location_key"), "source_location_key")
-    elapsed = F.floor((F.unix_seconds(F.col("valid_at_utc")) - F.unix_seconds(F.col("forecast_issued_at_utc"))) / 3600)
-    lead = F.greatest(elapsed, F.lit(0)).cast("bigint")
-    pm25, rain = F.col("pm25_ugm3"), F.col("precipitation_probability_pct")
-    apparent, uv, temp = F.col("apparent_temperature_c"), F.col("uv_index"), F.col("temperature_c")
-    raw = SC.raw_score(pm25, rain, apparent, uv)
-    medium = pm25.isNotNull() & temp.isNotNull() & (lead <= 24)
-    return rows.select(
+    elapsed = F.floor((F.unix_seconds("valid_at_utc") - F.unix_seconds("fetched_at_utc")) / 3600)
+    rows = parsed.select(
         "point_id",
         "point_key",
-        "source_location_key",
+        "fetch_id",
         "requested_at_utc",
         "requested_latitude",
         "requested_longitude",
-        "grid_latitude",
-        "grid_longitude",
-        "forecast_issued_at_utc",
+        F.col("_air.latitude").alias("air_grid_latitude"),
+        F.col("_air.longitude").alias("air_grid_longitude"),
+        F.col("_weather.latitude").alias("weather_grid_latitude"),
+        F.col("_weather.longitude").alias("weather_grid_longitude"),
+        F.col("fetched_at_utc").alias("forecast_issued_at_utc"),
         "valid_at_utc",
-        lead.alias("lead_hours"),
-        "pm25_ugm3",
-        "pm10_ugm3",
-        "temperature_c",
-        "apparent_temperature_c",
-        "precipitation_probability_pct",
-        "uv_index",
+        local_wall_clock("valid_at_utc").alias("valid_at_local"),
+        F.greatest(elapsed, F.lit(0)).cast("bigint").alias("lead_hours"),
+        *[F.get(F.col(f"_air.hourly.{v}"), F.col("_at")).alias(c) for v, c in AIR_COLUMNS.items()],
+        *[F.get(F.col(f"_weather.hourly.{v}"), F.col("_weather_at")).alias(c) for v, c in WEATHER_COLUMNS.items()],
+    )
+    pm25, rain = F.col("pm25_ugm3"), F.col("precipitation_probability_pct")
+    apparent, temp = F.col("apparent_temperature_c"), F.col("temperature_c")
+    raw = SC.raw_score(pm25, rain, apparent, F.col("uv_index"))
+    medium = pm25.isNotNull() & temp.isNotNull() & (F.col("lead_hours") <= 24)
+    return rows.select(
+        "*",
         SC.outdoor_score(raw).alias("outdoor_score"),
         SC.decision_label(raw).alias("decision_label"),
         F.when(medium, "MEDIUM").otherwise("LOW").alias("confidence_level"),

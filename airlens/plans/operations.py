@@ -10,7 +10,6 @@ from airlens.operators import places as PC
 from airlens.operators import points as PT
 from airlens.operators import runs as R
 from airlens.operators import staging as S
-from airlens.functions.text import fold_name
 from airlens.plans import defaults as D
 from airlens.sources import payloads as PL
 from airlens.sources.tables import Tables
@@ -44,26 +43,9 @@ def relevant_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search lists for the stored place queries.
-
-    Matched provinces and geocoder hits depend only on the folded query text,
-    so each list is built once per distinct text (hits attach to the text their
-    payload was requested for) and then handed to every query with that text;
-    no query-by-hit pairs are formed beyond the final ten rows.
-    """
+    """Search lists for the stored place queries, from the province registry and the geocoder's stored answers."""
     t = Tables(spark, data_dir)
-    queries = t.place_queries.select("query_id", fold_name(F.col("query")).alias("folded_query")).where(
-        F.col("folded_query") != ""
-    )
-    texts = queries.select("folded_query").distinct()
-    text_ids = texts.select(F.col("folded_query").alias("query"), F.col("folded_query").alias("query_id"))
-    matches = PC.match_provinces(text_ids.withColumn("query_id", F.col("query_id")), t.provinces)
-    relevant = PC.relevant_places(geocoder_candidates(t.raw_payloads))
-    hits = relevant.withColumn("query_id", fold_name(F.col("request_name"))).join(
-        texts.withColumnRenamed("folded_query", "query_id"), "query_id", "left_semi"
-    )
-    lists = PC.merge_places(matches, hits).withColumnRenamed("query_id", "folded_query")
-    return queries.join(lists, "folded_query").drop("folded_query")
+    return PC.merge_places(t.place_queries, t.provinces, t.place_hits)
 
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +53,15 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return PC.resolve_locations(t.place_queries, t.provinces)
 
 
-def _point_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return PT.point_forecast(t.custom_points, t.raw_payloads)
-
-
 def point_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _point_rows(spark, data_dir)
+    """Scored hours of every custom point, from its newest valid fetch."""
+    t = Tables(spark, data_dir)
+    return PT.point_forecast(t.custom_points, t.point_fetches)
 
 
 def point_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PT.point_highlights(_point_rows(spark, data_dir), D.TOP_K)
+    """Each custom point's hour nearest to the request, and its best hours from then on."""
+    return PT.point_highlights(point_forecast(spark, data_dir), D.TOP_K)
 
 
 def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

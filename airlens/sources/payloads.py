@@ -103,6 +103,20 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def is_complete_hourly(response: Column, source: str) -> Column:
+    """Whether a response of an hourly source passes ``validate_payloads``, for responses stored without an envelope."""
+
+    def complete(parsed: Column) -> Column:
+        time = parsed["hourly"]["time"]
+        whole = time.isNotNull()
+        for variable in HOURLY_VARIABLES[source]:
+            whole = whole & (F.size(parsed["hourly"][variable]) == F.size(time))
+        return F.coalesce(whole, F.lit(False))
+
+    # Passing the parsed response as an array element parses it once for all variables.
+    return is_json_object(response) & F.exists(F.array(F.from_json(response, HOURLY_SCHEMA)), complete)
+
+
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Every payload with ``is_valid`` and the first failing check as ``reject_reason``.
 

@@ -73,6 +73,13 @@ SCHEMAS: dict[str, str] = {
     "custom_points": (
         "point_id bigint, name string, latitude double, longitude double, requested_at_utc timestamp"
     ),
+    "place_hits": (
+        "hit_id bigint, query_id bigint, result_rank int, place_id string, name string, latitude double, "
+        "longitude double, country_code string, feature_code string"
+    ),
+    "point_fetches": (
+        "fetch_id bigint, point_id bigint, fetched_at_utc timestamp, air_response string, weather_response string"
+    ),
 }
 
 
