@@ -60,10 +60,14 @@ def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
     )
 
 
-def hashes_of(text: Column, gram: int = 3, window: int = 8) -> Column:
-    """The hashes of a fingerprint without positions, ordered by their first position."""
-    chosen = _once(words_of(text), lambda words: _winnow(words, gram, window))
-    return F.array_distinct(F.transform(chosen, lambda v: F.shiftright(v, POSITION_BITS)))
+def hashes_in(print_: Column) -> Column:
+    """The different hashes of a fingerprint, ordered by their first position."""
+    return F.array_distinct(print_["hash"])
+
+
+def as_text(print_: Column) -> Column:
+    """A fingerprint as ``hash@position`` entries joined by blanks; hashes are hexadecimal, positions decimal."""
+    return F.array_join(F.transform(print_, lambda entry: F.concat(F.hex(entry["hash"]), F.lit("@"), entry["position"].cast("string"))), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -104,7 +108,7 @@ def neighbours(docs: DataFrame) -> DataFrame:
 def edited_fingerprints(docs: DataFrame, gram: int = 3, window: int = 8) -> DataFrame:
     """Fingerprint every document and a copy whose last quarter comes from the next document.
 
-    Returns doc_id, n_chars, edited_sha256, fingerprint and edited_fingerprint (hexadecimal hashes joined by blanks),
+    Returns doc_id, n_chars, edited_sha256, fingerprint and edited_fingerprint (``hash@position`` entries),
     near_edited and near_next (likeness to the edited copy and to the next document).  The next document is the one
     with the next larger doc_id, the smallest after the largest; of rows that share a doc_id the one with the smallest
     text serves as next.  Null texts count as empty, and a row without doc_id has an empty next document.
@@ -120,7 +124,7 @@ def edited_fingerprints(docs: DataFrame, gram: int = 3, window: int = 8) -> Data
                 F.col("previous_id").isNotNull(),
                 F.struct(
                     F.expr("substring(text, 1, CAST(previous_chars DIV 4 AS INT))").alias("head"),
-                    hashes_of(F.col("text"), gram, window).alias("hashes"),
+                    hashes_in(fingerprint(F.col("text"), gram, window)).alias("hashes"),
                 ),
             ).alias("next"),
         )
@@ -139,17 +143,16 @@ def edited_fingerprints(docs: DataFrame, gram: int = 3, window: int = 8) -> Data
         "doc_id",
         chars.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        hashes_of(F.col("text"), gram, window).alias("own"),
-        hashes_of(F.col("edited"), gram, window).alias("other"),
+        fingerprint(F.col("text"), gram, window).alias("own"),
+        fingerprint(F.col("edited"), gram, window).alias("other"),
         "next_hashes",
     )
-    line = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.hex(h)), " ")
     return printed.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        line("own").alias("fingerprint"),
-        line("other").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_hashes")).alias("near_next"),
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("other")).alias("edited_fingerprint"),
+        likeness(hashes_in(F.col("own")), hashes_in(F.col("other"))).alias("near_edited"),
+        likeness(hashes_in(F.col("own")), F.col("next_hashes")).alias("near_next"),
     )

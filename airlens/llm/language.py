@@ -26,7 +26,6 @@ FAMILIES = {
 }
 #: Hash slots of the character n-grams.
 SLOTS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 _IS_LETTER = np.array([chr(c).isalpha() or 0xD800 <= c < 0xE000 for c in range(1 << 16)])
 
 
@@ -121,7 +120,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         texts = batch.column("text").to_pylist()
         languages, scores = ["und"] * len(texts), np.zeros(len(texts))
         for at in range(0, len(texts), 1024):
-            rows = [i for i in range(at, min(at + 1024, len(texts))) if texts[i] and LETTER.search(texts[i])]
+            rows = [i for i in range(at, min(at + 1024, len(texts))) if any(map(str.isalpha, texts[i] or ""))]
             if rows and model.families:
                 found, sure = model.predict(np.stack([features(texts[i]) for i in rows]))
                 scores[rows] = sure

@@ -34,6 +34,17 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
+    "gpl-2.0": (
+        "licensed under the GNU General Public License, version 2",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    "lgpl-2.1": ("licensed under the GNU Lesser General Public License, version 2.1",),
+    "lgpl-3.0": ("licensed under the GNU Lesser General Public License, version 3",),
+    "agpl-3.0": ("licensed under the GNU Affero General Public License, version 3",),
+    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License, version 2.0"),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "cc0-1.0": ("released under CC0 1.0 Universal", "dedicated to the public domain under the Creative Commons CC0 1.0 Universal"),
     "cc-by-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "cc-by-sa-4.0": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -60,26 +71,37 @@ def scan_words(text: bytes) -> list[bytes]:
 def phrase_places(words: list[bytes], phrase: bytes) -> list[int]:
     """Positions of words at which a phrase begins."""
     line, places = b" %b " % b" ".join(words), []
-    at = line.find(b" %b " % phrase)
+    at, counted, place = line.find(b" %b " % phrase), 0, 0
     while at >= 0:
-        places.append(line.count(b" ", 0, at))
-        at = line.find(b" %b " % phrase, at + 1)
+        place += line.count(b" ", counted, at)
+        places.append(place)
+        counted, at = at, line.find(b" %b " % phrase, at + 1)
     return places
 
 
-def template_grams(spark: SparkSession, templates: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Every n-gram position of the templates: hash, label, template, template_words, template_at.
+def stretches(words: list[bytes], places: list[int], reach: int) -> list[dict]:
+    """The words within ``reach`` of the places (ascending), each word once: runs of words with their first position."""
+    runs: list[list[int]] = []
+    for at in places:
+        begin, end = max(0, at - reach), min(len(words), at + reach)
+        if runs and begin <= runs[-1][1]:
+            runs[-1][1] = end
+        else:
+            runs.append([begin, end])
+    return [{"from": begin, "words": [word.decode() for word in words[begin:end]]} for begin, end in runs]
+
+
+def template_grams(spark: SparkSession, wordings: list[list[str]]) -> DataFrame:
+    """Every n-gram position of the templates: hash, template, template_at.
 
     As large as the templates' wording, so it may be broadcast.
     """
-    rows, number = [], 0
-    for label, wordings in templates.items():
-        for wording in wordings:
-            words = scan_words(wording.encode())
-            hashes = rolling_hashes(hash_words(words), GRAM).astype(np.int64).tolist()
-            rows += [(value, label, number, [word.decode() for word in words], at) for at, value in enumerate(hashes)]
-            number += 1
-    return spark.createDataFrame(rows, "hash long, label string, template int, template_words array<string>, template_at int")
+    rows = [
+        (value, number, at)
+        for number, words in enumerate(wordings)
+        for at, value in enumerate(rolling_hashes(hash_words([word.encode() for word in words]), GRAM).astype(np.int64).tolist())
+    ]
+    return spark.createDataFrame(rows, "hash long, template int, template_at int")
 
 
 def align(words: list[str], template: list[str], gap: int) -> tuple[int, int, int]:
@@ -143,7 +165,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    grams = template_grams(spark, templates)
+    named = [(label, [word.decode() for word in scan_words(wording.encode())]) for label, own in templates.items() for wording in own]
+    grams = template_grams(spark, [words for _, words in named])
     known = np.array(sorted({row.hash for row in grams.select("hash").collect()}), np.int64).astype(np.uint64)
     likely = np.zeros(1 << 16, bool)
     likely[known & np.uint64(0xFFFF)] = True
@@ -152,7 +175,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
         """Other words that may stand within a notice of so many words."""
         return max(drift, int((1 - least) * size))
 
-    longest = max(len(scan_words(w.encode())) for wordings in templates.values() for w in wordings)
+    longest = max((len(words) for _, words in named), default=0)
     reach = longest + added(longest)
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -162,87 +185,71 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
             hashes = rolling_hashes(hash_words(words), GRAM)
             near = np.flatnonzero(likely[hashes & np.uint64(0xFFFF)])
             near = near[np.isin(hashes[near], known)]
-            hits = [
-                {"hash": int(value), "at": int(at), "from": max(0, int(at) - reach), "around": [w.decode() for w in words[max(0, at - reach) : at + reach]]}
-                for at, value in zip(near, hashes[near].astype(np.int64), strict=True)
-            ]
+            places = near.tolist()
+            hits = [{"hash": value, "at": at} for at, value in zip(places, hashes[near].astype(np.int64).tolist(), strict=True)]
+            around = stretches(words, places, reach)
             found = {phrase: phrase_places(words, phrase.encode()) for phrase in phrases}
             places = [at for own in found.values() for at in own]
             labels = sorted({phrases[phrase] for phrase, own in found.items() if own})
-            rows.append((len(words), len(places), min(places, default=None), max(places, default=None), labels, hits))
-        hit = pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("from", pa.int32()), ("around", pa.list_(pa.string()))])
-        types = [pa.int64()] * 4 + [pa.list_(pa.string()), pa.list_(hit)]
+            rows.append((len(words), len(places), min(places, default=None), max(places, default=None), labels, hits, around))
         columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
-        return pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "hits"])
+        return pa.record_batch([batch.column("doc_id"), *columns], names=["doc_id", *counted, "hits", "around"])
 
-    schema = (
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
-        "hits array<struct<hash:long,at:int,from:int,around:array<string>>>"
-    )
+    counted = ("n_words", "n_base", "first_word", "last_word", "base_labels")
+    hit, run = pa.struct([("hash", pa.int64()), ("at", pa.int32())]), pa.struct([("from", pa.int32()), ("words", pa.list_(pa.string()))])
+    types = [pa.int64()] * 4 + [pa.list_(pa.string()), pa.list_(hit), pa.list_(run)]
+    counts = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>"
+    schema = f"{counts}, hits array<struct<hash:long,at:int>>, around array<struct<from:int,words:array<string>>>"
     scanned = map_texts(docs.select("doc_id", "text"), read, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     votes = (
         scanned.select("row", F.explode("hits").alias("hit"))
         .join(F.broadcast(grams), F.col("hit.hash") == F.col("hash"))
-        .withColumn("diagonal", F.col("hit.at") - F.col("template_at"))
-        .groupBy("row", "template", "diagonal")
-        .agg(
-            F.first("label").alias("label"),
-            F.first("template_words").alias("template_words"),
-            F.min(F.struct("hit.from", "hit.around")).alias("first"),
-        )
+        .select("row", "template", (F.col("hit.at") - F.col("template_at")).alias("diagonal"))
+        .distinct()
     )
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > drift, F.lit(True)).cast("int")
-    merged = (
+    bands = (
         votes.withColumn("apart", apart)
         .withColumn("band", F.sum("apart").over(order))
         .groupBy("row", "template", "band")
-        .agg(
-            F.first("label").alias("label"),
-            F.first("template_words").alias("template_words"),
-            F.min("diagonal").alias("low"),
-            F.max("diagonal").alias("high"),
-            F.min("first").alias("first"),
-        )
+        .agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+        .groupBy(F.col("row").alias("found_in"))
+        .agg(F.collect_list(F.struct("template", "low", "high")).alias("bands"))
     )
 
+    def notices(bands: list[dict], around: list[dict]) -> list[dict]:
+        """The notices of one text: templates that stand whole enough on their merged diagonals."""
+        found, begins = {}, [run["from"] for run in around]
+        for band in bands:
+            label, template = named[band["template"]]
+            most, low = added(len(template)), band["low"]
+            run = around[bisect(begins, max(0, low - most)) - 1]
+            start = max(0, low - most - run["from"])
+            words = run["words"][start : max(0, band["high"] + len(template) + most - run["from"])]
+            matched, begin, end = align(words, template, drift)
+            if end - begin - matched <= most and matched >= least * len(template) and same_marks(words[begin:end], template):
+                at = run["from"] + start
+                span = {"label": label, "begin": at + begin, "end": at + end, "share": matched / len(template), "matched": matched}
+                found[tuple(span.values())] = span
+        return best_apart(list(found.values()))
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("label", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("share", pa.float64())]))
         for batch in batches:
-            found = []
-            for band in batch.to_pylist():
-                template, most = band["template_words"], added(len(band["template_words"]))
-                start = max(0, band["low"] - most - band["from"])
-                words = band["around"][start : max(0, band["high"] + len(template) + most - band["from"])]
-                matched, begin, end = align(words, template, drift)
-                if end - begin - matched <= most and matched >= least * len(template) and same_marks(words[begin:end], template):
-                    at = band["from"] + start
-                    found.append((band["row"], {"label": band["label"], "begin": at + begin, "end": at + end, "share": matched / len(template), "matched": matched}))
-            yield pa.record_batch([pa.array([row for row, _ in found], pa.int64()), pa.array([span for _, span in found], notice)], names=["row", "span"])
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [best_apart(own) for own in batch.column("spans").to_pylist()]
-            yield pa.record_batch([batch.column("found_in"), pa.array(spans, pa.list_(notice))], names=["found_in", "spans"])
-
-    fields = "label:string,begin:int,end:int,share:double"
-    notice = pa.struct([("label", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("share", pa.float64()), ("matched", pa.int32())])
-    notices = (
-        merged.select("row", "label", "template_words", "low", "high", "first.from", "first.around")
-        .mapInArrow(verify, f"row long, span struct<{fields},matched:int>")
-        .groupBy(F.col("row").alias("found_in"))
-        .agg(F.collect_set("span").alias("spans"))
-        .mapInArrow(choose, f"found_in long, spans array<struct<{fields},matched:int>>")
-        .withColumn("spans", F.expr("transform(spans, s -> struct(s.label, s.begin, s.end, s.share))"))
+            bands, around = batch.column("bands"), batch.column("around")
+            spans = [notices(bands[i].as_py(), around[i].as_py()) if bands[i].is_valid else [] for i in range(len(bands))]
+            yield pa.record_batch([*(batch.column(name) for name in ("doc_id", *counted)), pa.array(spans, kind)], names=["doc_id", *counted, "spans"])
+
+    judged = (
+        scanned.join(bands, scanned.row == bands.found_in, "left")
+        .select("doc_id", *counted, "bands", F.when(F.col("bands").isNotNull(), F.col("around")).alias("around"))
+        .mapInArrow(verify, f"{counts}, spans array<struct<label:string,begin:int,end:int,share:double>>")
     )
-    none = F.array().cast(f"array<struct<{fields}>>")
-    return scanned.join(notices, scanned.row == notices.found_in, "left").select(
+    return judged.select(
         "doc_id",
-        "n_words",
-        "n_base",
-        "first_word",
-        "last_word",
-        "base_labels",
-        F.array_sort(F.array_union("base_labels", F.coalesce("spans.label", F.array().cast("array<string>")))).alias("labels"),
-        F.coalesce("spans", none).alias("spans"),
+        *counted,
+        F.array_sort(F.array_union("base_labels", "spans.label")).alias("labels"),
+        "spans",
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"),
     )

@@ -14,7 +14,7 @@ from airlens.llm.texts import hash_words, map_texts, raw_texts, rolling_hashes
 #: Characters that mark up or decorate text.
 SYMBOLS = b"#*$%&|<>"
 #: Characters that end a sentence, and those that may follow them.
-SENTENCE_ENDS, CLOSERS = (".", "!", "?", "…", "。", "！", "？", ":", ";"), "\"'”’»)]*_ \t\r\v\f"
+SENTENCE_ENDS, CLOSERS = (".", "!", "?", "…", "。", "！", "？", ":", ";", "।", "॥", "؟", "۔"), "\"'”’»)]*_ \t\r\v\f"
 #: Phrases of menus, consent notices and page footers.
 BOILERPLATE = re.compile(
     r"cookie policy|privacy policy|terms of (?:use|service)|enable javascript|javascript is (?:disabled|required)|all rights reserved"
@@ -32,7 +32,7 @@ class LineRules:
     navigation: float = 0.2
     #: A line with more symbols than this share of its words is decoration.
     symbols: float = 0.3
-    #: A line of at least this many words must end a sentence.
+    #: A line of at least this many words must end a sentence, or be followed without a blank line by lines of which one does.
     unended_words: int = 12
     #: A short line with a boilerplate phrase goes; in a longer one the phrase may be part of a sentence.
     boilerplate_words: int = 20
@@ -41,13 +41,13 @@ class LineRules:
     #: A document that loses more than this share of its words is rejected.
     most_lost: float = 0.5
 
-    def fails(self, line: str, n_words: int) -> bool:
-        """Whether a line with ``n_words`` words is not running text."""
+    def fails(self, line: str, n_words: int, goes_on: bool = False) -> bool:
+        """Whether a line with ``n_words`` words is not running text; ``goes_on`` if a sentence may end on a later line."""
         if sum(map(line.count, "#*$%&|<>")) > self.symbols * n_words or len(SEPARATORS.findall(line)) > self.navigation * n_words:
             return True
         if n_words >= self.capital_words and line.isupper():
             return True
-        if n_words >= self.unended_words and not line.rstrip(CLOSERS).endswith(SENTENCE_ENDS):
+        if n_words >= self.unended_words and not goes_on and not line.rstrip(CLOSERS).endswith(SENTENCE_ENDS):
             return True
         return n_words <= self.boilerplate_words and BOILERPLATE.search(line) is not None
 
@@ -71,17 +71,20 @@ def repeated_words(words: list[bytes], width: int = 5) -> int:
 def _judge(text: bytes, rules: LineRules) -> tuple:
     words = text.split()
     n_words, repeats = len(words), repeated_words(words)
-    lines = [(line, len(line.split())) for line in text.split(b"\n")]
-    lines = [(line, n) for line, n in lines if n]
+    lines, ended = [], False
+    for line in reversed(text.split(b"\n")):
+        n = len(line.split())
+        if n:
+            lines.append((line, n, ended))
+        ended = n > 0 and (ended or line.decode().rstrip(CLOSERS).endswith(SENTENCE_ENDS))
     word_chars = len(b"".join(words).decode())
-    duplicates = len(lines) - len({line for line, _ in lines})
+    duplicates = len(lines) - len({line for line, _, _ in lines})
     failed = n_words < 10 or 100 * repeats > 20 * n_words
     good, seen = [], set()
-    for line, n in lines:
-        if line not in seen and not rules.fails(line.decode(), n):
+    for line, n, goes_on in reversed(lines):
+        if line not in seen and not rules.fails(line.decode(), n, goes_on):
             good.append((line, n))
-            if n >= rules.capital_words:
-                seen.add(line)
+            seen.add(line)
     left = sum(n for _, n in good)
     kept = not failed and left >= (1 - rules.most_lost) * n_words
     return n_words, word_chars, sum(map(text.count, (SYMBOLS[i : i + 1] for i in range(len(SYMBOLS))))), duplicates, repeats, failed, left, kept, b"\n".join(line for line, _ in good)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.texts import SPACES, numbered
+from airlens.llm.texts import SPACES, placed
 from airlens.session import checkpoint_root
 
 
@@ -91,13 +91,14 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, stored: bool = False, **settings) -> DataFrame:
     """The mix itself, with the columns of ``docs``: each document as often as the mix takes it.
 
     A document at the cut of its source ends after the last word that the budget allows.  Documents that the mix
     doesn't take, blank ones among them, are left out.  Rows that share a doc_id, or have none, are taken each by itself.
+    ``stored`` says that ``docs`` are read from Parquet files as they are, which saves a copy.
     """
-    rows = numbered(docs)
+    rows = placed(docs, stored)
     plan = mix_sources(rows, **settings, carry=["row"]).select(F.col("row").alias("mix_row"), F.col("size").alias("mix_size"), "copies", "partial")
     whole = F.array_repeat("mix_size", F.col("copies").cast("int"))
     takes = F.when(F.col("partial") > 0, F.concat(whole, F.array("partial"))).otherwise(whole)

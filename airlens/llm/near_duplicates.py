@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.llm.components import connected_components
-from airlens.llm.texts import map_texts, raw_texts
+from airlens.llm.texts import map_texts, raw_texts, types_of
 from airlens.session import checkpoint_root, ship_package
 
 #: The binary Golay code: 23 bits, and every word lies within 3 bits of exactly one codeword.
@@ -41,16 +41,17 @@ def simhash(text: bytes, shingle: int) -> bytes:
     return np.packbits(counts * 2 > spans).tobytes()
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """One row (doc_id, fingerprint long) per document, from its whole text."""
+def fingerprints(docs: DataFrame, shingle: int = 3, carry: Sequence[str] = ()) -> DataFrame:
+    """One row (doc_id, fingerprint long, then the columns in ``carry``) per document, from its whole text."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes = b"".join(simhash(text, shingle) for text in raw_texts(batch))
         return pa.record_batch(
-            [batch.column("doc_id"), pa.array(np.frombuffer(hashes, ">i8").astype(np.int64))], names=["doc_id", "fingerprint"]
+            [batch.column("doc_id"), pa.array(np.frombuffer(hashes, ">i8").astype(np.int64)), *(batch.column(name) for name in carry)],
+            names=["doc_id", "fingerprint", *carry],
         )
 
-    return map_texts(docs.select("doc_id", "text"), work, "doc_id long, fingerprint long")
+    return map_texts(docs.select("doc_id", "text", *carry), work, "doc_id long, fingerprint long" + types_of(docs, carry))
 
 
 def _syndromes(values: np.ndarray) -> np.ndarray:
@@ -123,16 +124,17 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return visits.join(homes, "anchor").where(f"a < b AND bit_count(a ^ b) <= {int(max_bits)}").select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, carry: Sequence[str] = ()) -> DataFrame:
     """Group documents whose SimHash fingerprints link, directly or through others.
 
-    Returns doc_id, fingerprint (long) and component_id, the smallest doc_id of the group.  Equal fingerprints are one
+    Returns doc_id, fingerprint (long), component_id, the smallest doc_id of the group, and component, a fingerprint
+    that names the group even if no member has a doc_id.  Equal fingerprints are one
     node of the graph, so a large group of copies costs no more than one document.  Null and blank texts have
     fingerprint 0 and form a group like any other.  A row without doc_id keeps a null doc_id and gets its group's id,
-    null if no member has one.  Repeated rows are repeated in the result.  Other columns are ignored.
+    null if no member has one.  Repeated rows are repeated in the result.  Of the other columns, those in ``carry`` follow.
     """
     checkpoint_root(docs.sparkSession)
-    marked = fingerprints(docs, shingle).checkpoint()
+    marked = fingerprints(docs, shingle, carry).checkpoint()
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = linked_fingerprints(first, max_bits)
     groups = connected_components(links)
@@ -140,5 +142,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = named.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = named.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", *carry)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,21 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         yield batch.slice(start)
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """The rows with a number of their own, ``row``, stored so that every reading gives the same numbers."""
+def placed(rows: DataFrame, stored: bool = False) -> DataFrame:
+    """The rows with a name of their own, ``row``: the hash of their Parquet file's path, and their place in it.
+
+    Rows that are read from Parquet as they are (``stored``) need no copy, as every reading names them alike.  Others
+    are written to the shared checkpoint folder first, so that repeated rows, also those of joins, get different names.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    if stored:
+        try:
+            return rows.withColumn("row", place)
+        except AnalysisException:  # the rows don't come from files
+            pass
     folder = f"{checkpoint_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).withColumn("row", place)
 
 
 def types_of(rows: DataFrame, names: Sequence[str]) -> str:

@@ -20,15 +20,19 @@ from airlens.llm.texts import map_texts
 #: Insults in English, French, German and Spanish; a blank stands for the edge of a word.
 INSULTS = (
     *(" idiot", " moron", " stupid", " scum ", " trash ", " worthless ", " pathetic ", " disgusting ", " loser", " clown"),
-    *(" imbecile", " dumb ", " retard", " bastard", " bitch", " asshole", " fuck", " shit", " vermin ", " subhuman", " kill yourself "),
+    *(" imbecile", " dumb ", " retard", " bastard", " bitch", " asshole", " fuck", " shit", " vermin ", " subhuman"),
     *(" connard", " salope", " crétin", " ordure ", " abruti", " débile ", " dégueulasse", " arschloch ", " dreckskerl ", " schlampe ", " abschaum "),
     *(" dummkopf ", " wertlos ", " estúpid", " imbécil", " basura ", " escoria ", " asqueros", " gilipollas ", " puta ", " cabrón "),
 )
 #: Patterns that vote beside the lexicons.
 PATTERNS = (
     re.compile(r" (?:you|you re|you are|u r) (?:all )?(?:an? )?(?:idiot|moron|stupid|loser|clown|pathetic|worthless|disgusting|dumb)"),
-    re.compile(r" (?:shut up|go to hell|drop dead|get lost|i hate you|ta gueule|halt die fresse|vete a la mierda) "),
+    re.compile(r" (?:go to hell|drop dead|kill yourself|i hate you|ta gueule|halt die fresse|vete a la mierda) "),
+    # These two are insults only when said to somebody: people also get lost in a town, and shops are shut up for the winter.
+    re.compile(r"^ (?:shut up|get lost) $| (?:oh|now|so|please) (?:shut up|get lost) | (?:shut up|get lost) (?:you|idiot|moron|loser|clown) "),
 )
+#: Imagined examples with nothing but one pattern, half of them toxic, that the classifier sees beside the real ones.
+IMAGINED = 10
 #: A string, and the number of different words of a text that must have it.
 Term = tuple[str, int]
 #: Lengths of the word beginnings that may become terms of a lexicon.
@@ -185,9 +189,10 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, examples:
     """Learn to score toxicity from texts (doc_id, text) and some labels (doc_id, toxic).
 
     Up to ``labelled`` labelled rows choose the lexicons' terms and give the share of toxic texts.  All of ``docs`` are
-    voted on to fit the label model, and up to ``examples`` of them with its posterior labels train the classifier.  A
-    pattern that no example has is left at even odds: a text with nothing else against it scores one half.
-    Without labels the built-in insults vote alone.
+    voted on to fit the label model, and up to ``examples`` of them with its posterior labels train the classifier.  For
+    each pattern ``IMAGINED`` examples are added, half of them toxic, so that a rare pattern starts near even odds and
+    each real example moves it a little.  Without labels the built-in insults vote alone; without texts each of them, and
+    each pattern, makes a text likelier toxic than not.
     """
     sample = bounded_sample(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id", None, labelled)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").checkpoint()
@@ -213,13 +218,16 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, examples:
     chosen = bounded_sample(docs.where("doc_id IS NOT NULL").select("doc_id"), "doc_id", None, examples)
     rows = map_texts(docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"), vote, "votes array<boolean>, hits array<int>").collect()
     votes, terms = np.array([row.votes for row in rows], bool).reshape(-1, size), len(voters.terms)
+    if not rows:
+        return ToxicityModel(voters.terms, np.full(terms, 4.0), -3.0, (4.0,) * len(PATTERNS))
     x = np.zeros((len(rows), terms + len(PATTERNS)), np.float32)
     for at, row in enumerate(rows):
         x[at, row.hits] = 1
     x[:, terms:] = votes[:, lexicons:]
-    weights, offset = fit(x, model.posterior(votes), "logistic", penalty=1e-5, steps=400)
-    patterns = np.where(votes[:, lexicons:].any(axis=0), weights[terms:], max(0.0, -offset))
-    return ToxicityModel(voters.terms, weights[:terms], offset, tuple(patterns.tolist()))
+    imagined = np.repeat(np.eye(terms + len(PATTERNS), dtype=np.float32)[terms:], IMAGINED, axis=0)
+    likely = np.append(model.posterior(votes), np.full(len(imagined), 0.5))
+    weights, offset = fit(np.vstack([x, imagined]), likely, "logistic", penalty=1e-5, steps=400)
+    return ToxicityModel(voters.terms, weights[:terms], offset, tuple(weights[terms:].tolist()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
