@@ -20,7 +20,7 @@ from airlens.llm.texts import map_texts
 #: Insults in English, French, German and Spanish; a blank stands for the edge of a word.
 INSULTS = (
     *(" idiot", " moron", " stupid", " scum ", " trash ", " worthless ", " pathetic ", " disgusting ", " loser", " clown"),
-    *(" imbecile", " dumb ", " retard", " bastard", " bitch", " asshole", " fuck", " shit", " vermin ", " subhuman"),
+    *(" imbecile", " dumb ", " retard", " bastard", " bitch", " asshole", " fuck", " shit", " vermin ", " subhuman", " scumbag "),
     *(" connard", " salope", " crétin", " ordure ", " abruti", " débile ", " dégueulasse", " arschloch ", " dreckskerl ", " schlampe ", " abschaum "),
     *(" dummkopf ", " wertlos ", " estúpid", " imbécil", " basura ", " escoria ", " asqueros", " gilipollas ", " puta ", " cabrón "),
 )
