@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from airlens.operators import alerts as AL
 from airlens.plans import defaults as D
 from airlens.plans import forecast as fplans
-from airlens.plans import ingest
+from airlens.plans import ingest, streams
 from airlens.sources.tables import Tables, schema_of
 from airlens.streaming import alert_stream as AS
 from airlens.streaming import ingest_stream as IS
@@ -158,3 +158,16 @@ def test_cooldown_over_several_files_with_bounded_state(spark, tmp_path):
     assert all(b - a >= pd.Timedelta(hours=12) for a, b in zip(sent, sent[1:])) and len(sent) == 80
     kept = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress if p["stateOperators"]]
     assert max(kept) < 25  # the snapshots of five days and one rule, out of forty days
+
+
+def test_stored_snapshots_in_several_files_are_all_evaluated(spark, tmp_path):
+    """Made-up snapshots of 40 days, the newest in the file that was written first."""
+    start = pd.Timestamp("2025-01-01 00:00:00", tz="UTC")
+    for part in (3, 2, 1, 0):
+        hours = [(start + pd.Timedelta(days=10 * part + day)).to_pydatetime() for day in range(10)]
+        rows = [("hue", "pm25", hour, hour, 50.0, "modeled", "MODELED_ONLY") for hour in hours]
+        spark.createDataFrame(rows, schema_of("alert_snapshots")).coalesce(1).write.mode("append").parquet(f"{tmp_path}/alert_snapshots.parquet")
+    rules = [("r", "hue", "pm25", 35.0, "above", None, None, 36 * 60, 10**7)]
+    spark.createDataFrame(rules, schema_of("alert_rules")).write.parquet(f"{tmp_path}/alert_rules.parquet")
+    decisions = [row.decision for row in streams.alert_stream(spark, str(tmp_path)).orderBy("valid_at_utc").collect()]
+    assert decisions == ["SEND", "COOLDOWN"] * 20
