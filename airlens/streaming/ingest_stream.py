@@ -18,23 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from airlens.plans import ingest
 from airlens.session import use_utc
 from airlens.sources import payloads as PL
-from airlens.sources.tables import Tables, schema_of
+from airlens.sources.tables import Tables, stream_files
 
 
 LOG = logging.getLogger(__name__)
 
 
-def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Archived payloads arriving as Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(schema_of("raw_payloads"))
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
-
-
 def ingest_batch(batch: DataFrame, epoch_id: int, provinces: DataFrame, warehouse: str) -> None:
     """Merge one micro-batch of payloads into the warehouse tables, with an audit row per pipeline.
 
@@ -67,11 +56,15 @@ def start_ingest_stream(
     checkpoint: str,
     file_glob: str = "*.parquet",
     available_now: bool = True,
+    files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it drains what is there and stops."""
+    """Start the ingest stream; with ``available_now`` it drains what is there and stops.
+
+    Without ``files_per_trigger``, all files that are there are merged at once, which rewrites each stored day once.
+    """
     use_utc(spark)
     writer = (
-        payload_stream(spark, folder, file_glob)
+        stream_files(spark, "raw_payloads", folder, file_glob, files_per_trigger)
         .writeStream.foreachBatch(lambda df, epoch: ingest_batch(df, epoch, provinces, warehouse))
         .option("checkpointLocation", checkpoint)
     )

@@ -171,3 +171,16 @@ def test_stored_snapshots_in_several_files_are_all_evaluated(spark, tmp_path):
     spark.createDataFrame(rules, schema_of("alert_rules")).write.parquet(f"{tmp_path}/alert_rules.parquet")
     decisions = [row.decision for row in streams.alert_stream(spark, str(tmp_path)).orderBy("valid_at_utc").collect()]
     assert decisions == ["SEND", "COOLDOWN"] * 20
+
+
+def _in_files(df, path, parts):
+    """Store a table as ``parts`` files."""
+    df.repartition(parts).write.parquet(path)
+
+
+def test_payloads_stored_in_several_files_are_ingested(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    _in_files(tables.raw_payloads, f"{tmp_path}/raw_payloads.parquet", 3)
+    tables.provinces.write.parquet(f"{tmp_path}/provinces.parquet")
+    batch = ingest.ingest_union(ingest.history_ingest(spark, sf0001), ingest.forecast_ingest(spark, sf0001))
+    _same(streams.ingest_stream(spark, str(tmp_path)), batch, batch.columns)
