@@ -22,7 +22,7 @@ from airlens.operators import staging as S
 from airlens.operators import verification as V
 from airlens.session import checkpoint_root
 from airlens.sources.sinks import merge_by_key, replace_groups, table_exists, touched_partitions
-from airlens.sources.tables import Tables, schema_of
+from airlens.sources.tables import Tables, stream_files
 
 VERIFICATION_COLUMNS = [
     "location_key",
@@ -35,16 +35,6 @@ VERIFICATION_COLUMNS = [
 ]
 
 
-def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema_of("air_quality_hourly"))
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
-
-
 SERIES = ["location_key", "pollutant"]
 
 
@@ -120,10 +110,14 @@ def start_reconcile_stream(
     as_of,
     cutoff_hours: int = 168,
     file_glob: str = "*.parquet",
+    files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
-    """Start the late-data stream over observation files in ``folder`` and drain what is available."""
+    """Start the late-data stream over observation files in ``folder`` and drain what is available.
+
+    Without ``files_per_trigger``, all files that are there make one batch, so each hour they touch is restated once.
+    """
     return (
-        observation_stream(spark, folder, file_glob)
+        stream_files(spark, "air_quality_hourly", folder, file_glob, files_per_trigger)
         .writeStream.foreachBatch(lambda df, epoch: reconcile_batch(df, data_dir, warehouse, as_of, cutoff_hours))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

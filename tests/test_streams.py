@@ -184,3 +184,10 @@ def test_payloads_stored_in_several_files_are_ingested(spark, sf0001, tmp_path):
     tables.provinces.write.parquet(f"{tmp_path}/provinces.parquet")
     batch = ingest.ingest_union(ingest.history_ingest(spark, sf0001), ingest.forecast_ingest(spark, sf0001))
     _same(streams.ingest_stream(spark, str(tmp_path)), batch, batch.columns)
+
+
+def test_readings_stored_in_several_files_are_reconciled(spark, sf0001, tmp_path):
+    for name in ("air_quality_hourly", "weather_hourly", "air_quality_forecast_hourly"):
+        _in_files(getattr(Tables(spark, sf0001), name), f"{tmp_path}/{name}.parquet", 3)
+    batch = fplans.verify_forecast(spark, sf0001).select(*LD.VERIFICATION_COLUMNS)
+    _same(streams.reconcile_late_data(spark, str(tmp_path)), batch, LD.VERIFICATION_COLUMNS)
