@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -68,9 +69,8 @@ def _offsets(excess: int) -> list[np.ndarray]:
 
     With excess 0, those within the covering radius: exactly one.
     """
-    words = np.arange(1 << CODE_BITS)
-    weight = np.bitwise_count(words)
-    found = words[weight <= CODE_RADIUS if excess == 0 else weight == CODE_RADIUS + excess]
+    weights = range(CODE_RADIUS + 1) if excess == 0 else [CODE_RADIUS + excess]
+    found = np.array([sum(1 << bit for bit in bits) for weight in weights for bits in combinations(range(CODE_BITS), weight)])
     syndrome = _syndromes(found)
     order = np.argsort(syndrome, kind="stable")
     return np.split(found[order], np.cumsum(np.bincount(syndrome, minlength=1 << 11))[:-1])

@@ -15,6 +15,8 @@ from airlens.session import checkpoint_root, ship_package
 #: Characters of an n-gram, and bits of one character's class.
 ORDER, BITS = 4, 6
 CLASSES = 1 << BITS
+#: Bytes of text whose n-grams are counted at once; sorting them takes many times as much memory.
+COUNTED_BYTES = 1 << 20
 #: Punctuation marks and symbols with a class of their own.
 MARKS = ".,;:!?'\"()-/|*$%&#<>=_"
 
@@ -55,7 +57,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**ORDER, np.int32)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=COUNTED_BYTES):
                 codes, counts = np.unique(np.concatenate([gram_codes(t) for t in part.column("text").to_pylist()]), return_counts=True)
                 total[codes] += counts.astype(np.int32)
         seen = np.flatnonzero(total)

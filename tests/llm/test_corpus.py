@@ -3,9 +3,11 @@
 import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 import xxhash
@@ -69,6 +71,15 @@ def test_operators_take_empty_tables_and_rows_without_ids(spark, tmp_path):
         assert rows == 5 or at == 3
 
 
+def test_anchor_patterns_take_little_memory():
+    """Every worker process keeps them, beside the texts of its batch."""
+    tracemalloc.start()
+    patterns = [near_duplicates._offsets.__wrapped__(excess) for excess in range(3)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [sum(map(len, found)) for found in patterns] == [1 << 11, math.comb(23, 4), math.comb(23, 5)] and peak < 16 << 20
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     prints = {}
     for key, text in texts.items():
