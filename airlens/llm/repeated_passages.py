@@ -57,7 +57,7 @@ class _Chunk:
         self.repeated[order] = owner > earliest[group] if len(owner) else False
 
 
-def _bounds(docs: DataFrame, chunk_bytes: int) -> tuple[np.ndarray, int]:
+def chunk_bounds(docs: DataFrame, chunk_bytes: int) -> tuple[np.ndarray, int]:
     """Doc_ids at which chunks of about ``chunk_bytes`` begin, and the bytes of all texts."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, -(-total // chunk_bytes))
@@ -80,7 +80,7 @@ def without_repeats(docs: DataFrame, width: int = 13, chunk_bytes: int = CHUNK_B
     per hash.  Two different windows share a 64-bit hash with negligible probability.
     """
     ship_package(docs.sparkSession)
-    cuts, total = _bounds(docs, chunk_bytes)
+    cuts, total = chunk_bounds(docs, chunk_bytes)
     shards = max(1, -(-total // (6 * SHARD_WINDOWS)))
     edges = [min((i << 64) // shards, (1 << 64) - 1) for i in range(1, shards)]
 

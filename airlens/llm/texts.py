@@ -43,6 +43,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         yield batch.slice(start)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as read again from Parquet files in the shared checkpoint folder."""
+    folder = f"{checkpoint_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def placed(rows: DataFrame, stored: bool = False) -> DataFrame:
     """The rows with a name of their own, ``row``: the hash of their Parquet file's path, and their place in it.
 
@@ -55,9 +62,7 @@ def placed(rows: DataFrame, stored: bool = False) -> DataFrame:
             return rows.withColumn("row", place)
         except AnalysisException:  # the rows don't come from files
             pass
-    folder = f"{checkpoint_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).withColumn("row", place)
+    return written(rows).withColumn("row", place)
 
 
 def types_of(rows: DataFrame, names: Sequence[str]) -> str:

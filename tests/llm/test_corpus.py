@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import struct
 import tracemalloc
 
 import pytest
@@ -257,6 +258,42 @@ def test_fingerprints_say_where_texts_match(spark):
     assert first.keys() & second.keys() and all(int(first[h]) == int(second[h]) + 2 for h in first.keys() & second.keys())
 
 
+def test_perplexity_matches_brute_force(spark, monkeypatch):
+    """Characters count as they are, also capitals and letters beyond ASCII, and chunks don't matter; all texts are made up for this test."""
+    rng = random.Random(5)
+    texts = {i: " ".join(rng.choice(["Haus", "haus", "дом", "дым", "家", "宅", "été", "😀"]) for _ in range(rng.randrange(1, 30))) for i in range(60)} | {60: "дам", 61: "HAUS"}
+    rows = spark.createDataFrame([(i, text, "x") for i, text in texts.items()], "doc_id long, text string, lang string")
+    monkeypatch.setattr(perplexity, "CHUNK_BYTES", 1500)
+    found = {r.doc_id: r for r in perplexity.classify_quality(rows, rows.where("doc_id < 40"), prior_units=0).collect()}
+    judged = {r.doc_id for r in rows.where("doc_id < 40 AND pmod(xxhash64(doc_id), 8) = 0").collect()}
+
+    def grams(text):
+        units = struct.unpack(f"<{len(text.encode('utf-16-le')) // 2 + 3}H", ("\n\n\n" + text).encode("utf-16-le"))
+        return [units[i : i + 4] for i in range(len(units) - 3)]
+
+    orders = [collections.Counter(g for i in range(40) if i not in judged for g in grams(texts[i]))]
+    for _ in range(3):
+        orders.append(collections.Counter(g[1:] for g in orders[-1]))
+
+    def chance(gram):
+        if not gram:
+            return 2**-16
+        counts = orders[4 - len(gram)]
+        times = collections.Counter(counts.values())
+        ratio = times[1] / max(times[1] + 2 * times[2], 1)
+        cut = [max(min(i - (i + 1) * ratio * times[i + 1] / max(times[i], 1), i - 0.1), 0.1 * i) for i in (1, 2, 3)]
+        same = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
+        own = counts[gram] - cut[min(counts[gram], 3) - 1] if gram in counts else 0
+        return (own + sum(cut[min(n, 3) - 1] for n in same) * chance(gram[1:])) / sum(same)
+
+    for i, text in texts.items():
+        costs = [-math.log2(chance(g)) for g in grams(text)]
+        assert found[i].n_units == len(costs) and found[i].perplexity == pytest.approx(2 ** (sum(costs) / len(costs)), rel=1e-4)
+    assert found[61].perplexity > 20 * found[0].perplexity and not found[61].kept and not found[60].kept
+
+
 def test_held_out_labels(spark, sf001):
     """Language and quality on documents that took no part in learning."""
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
