@@ -160,7 +160,7 @@ def classify_quality(
 
     ``trusted`` lists the doc_ids of trusted documents.  One in ``calibration`` of them (by hash) stays out of the model
     and sets the limit: the given quantile of its perplexity within the language.  Languages with fewer than ``fewest``
-    such documents share the limit of all.  Short texts vary more, so each text counts as longer by ``prior_units``
+    such documents share the limit of all, in proportion to what is usual for the language.  Short texts vary more, so each text counts as longer by ``prior_units``
     characters of the usual cost.
 
     Returns doc_id, lang, n_units, perplexity, most (the limit, null without any trusted document) and kept.  Null and
@@ -181,13 +181,16 @@ def classify_quality(
     spread = F.expr(f"pow(2, (bits + {prior_units} * coalesce(usual, bits / greatest(n_units, 1))) / (n_units + {prior_units}))")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000))
     measured = judges.crossJoin(F.broadcast(usual)).withColumn("perplexity", spread)
-    by_language = measured.groupBy(F.col("lang").alias("limit_lang")).agg(F.when(F.count("*") >= fewest, limit).alias("own_limit"))
-    limits = measured.agg(limit.alias("common_limit"))
+    by_language = measured.groupBy(F.col("lang").alias("limit_lang")).agg(
+        F.when(F.count("*") >= fewest, limit).alias("own_limit"), F.expr("pow(2, sum(bits) / sum(n_units))").alias("own_usual")
+    )
+    compared = measured.join(by_language, F.col("lang").eqNullSafe(F.col("limit_lang"))).withColumn("ratio", F.col("perplexity") / F.col("own_usual"))
+    limits = compared.agg(limit.alias("common_limit"), F.percentile_approx("ratio", F.lit(quantile), F.lit(10000)).alias("common_ratio"))
     return (
         scored.crossJoin(F.broadcast(usual))
         .crossJoin(F.broadcast(limits))
         .withColumn("perplexity", spread)
         .join(by_language, F.col("lang").eqNullSafe(F.col("limit_lang")), "left")
-        .withColumn("most", F.coalesce("own_limit", "common_limit"))
+        .withColumn("most", F.coalesce("own_limit", F.col("common_ratio") * F.col("own_usual"), "common_limit"))
         .select("doc_id", "lang", "n_units", "perplexity", "most", F.expr("n_units > 0 AND (most IS NULL OR perplexity <= most)").alias("kept"), *carry)
     )

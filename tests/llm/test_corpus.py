@@ -348,6 +348,19 @@ def test_pipeline_decides_by_row(spark, docs, tmp_path):
     assert corpus_pipeline.good_text(spark, mixed.union(good), str(tmp_path)).where("doc_id IS NULL AND (text IS NULL OR text LIKE '#%')").count() == 0
 
 
+def test_pipeline_tells_letters_of_other_scripts_apart(spark, tmp_path):
+    """Texts in letters that the trusted ones never use are dropped, however regular; all texts are made up for this test."""
+    import corpus_pipeline
+
+    rng = random.Random(3)
+    usual = [" ".join("".join(rng.choice("абвгде") for _ in range(4)) for _ in range(60)) for _ in range(80)]
+    strange = [text.translate({ord(a): b for a, b in zip("абвгде", "клмноп", strict=True)}) for text in usual[:5]]
+    table = spark.createDataFrame([(i, text, "ru", "s", len(text)) for i, text in enumerate(usual + strange)], "doc_id long, text string, lang string, source string, n_chars long")
+    table.where("doc_id < 80").selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.good_text(spark, table, str(tmp_path)).collect()}
+    assert len(kept) > 70 and max(kept) < 80
+
+
 def test_pipeline_runs_from_documents_to_ids(spark, sf0001):
     import corpus_pipeline
 
