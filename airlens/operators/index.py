@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airlens.functions import aqi as rules
 from airlens.functions.calendar import business_date, local_wall_clock, utc_date
 from airlens.operators.history import SERIES
-from airlens.operators.ordering import keep_keys
+from airlens.operators.ordering import by_series, keep_keys
 from airlens.operators.staging import UGM3
 
 NOWCAST_HOURS = 12
@@ -32,7 +32,7 @@ def _series_window() -> Window:
 
 def hourly_spine(hourly: DataFrame) -> DataFrame:
     """Every hour from each series' first to last µg/m³ reading; gaps carry NULL concentration."""
-    base = hourly.where(F.col("unit") == UGM3).select(*SERIES, "observed_hour_utc", "concentration")
+    base = by_series(hourly.where(F.col("unit") == UGM3).select(*SERIES, "observed_hour_utc", "concentration"), SERIES)
     nxt = F.lead("observed_hour_utc").over(_series_window())
     gap = (F.unix_seconds(nxt) - F.unix_seconds(F.col("observed_hour_utc"))) / 3600
     with_gap = base.withColumn("_gap", F.coalesce(gap.cast("int"), F.lit(1)))

@@ -53,3 +53,12 @@ def keep_keys(df: DataFrame, column: str, keys) -> DataFrame:
     if not values:
         return df.where(F.lit(False))
     return df.where(F.col(column).isin(values))
+
+
+def by_series(df: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Bring each series together, in as many partitions as the session has for shuffles.
+
+    Spark merges partitions that are small when compressed.  Sorted hours of a series take up to a hundred times that
+    room, so merged ones would need far more memory; partitions of a given number are left as they are.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series)

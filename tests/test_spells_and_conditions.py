@@ -137,3 +137,12 @@ def test_anchor_hours_without_a_value_are_left_out(spark):
     found = verification.representativeness(model, hourly)
     r = found.first()
     assert (r.model_hours, r.observed_hours, r.total_gap, r.spatial_term, r.station_term) == (35, 35, 0.0, 4.0, -4.0)
+
+
+def test_series_keep_their_own_partitions(spark):
+    """Small partitions of series aren't merged: sorted, they'd take far more memory than their compressed size tells."""
+    hours = [(f"city{n}", "pm25", "s", "observed", UG, at(h), float(h)) for n in range(40) for h in range(3)]
+    hourly = spark.createDataFrame(hours, "city_key string, pollutant string, source_name string, source_type string, unit string, observed_hour_utc timestamp, concentration double")
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (quality.check_nowcast(index.nowcast(index.hourly_spine(hourly))),):
+        assert rows.rdd.getNumPartitions() == wanted > 1
