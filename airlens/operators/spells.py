@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.calendar import hours
+from airlens.operators.ordering import by_series
 
 STATION_SERIES = ["city_key", "station_id", "pollutant", "source_name"]
 
@@ -69,6 +70,7 @@ def station_quality(measurements: DataFrame) -> DataFrame:
     rows = measurements.where(F.col("source_type") == "observed").select(
         *STATION_SERIES, "observed_at_utc", "flagged", F.col("observed_hour_utc").alias("hour"), F.when(usable, F.col("concentration")).alias("value")
     )
+    rows = by_series(rows, STATION_SERIES)
     order = Window.partitionBy(*STATION_SERIES).orderBy("observed_at_utc")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     known = F.when(F.col("value").isNotNull(), F.struct("value", "hour"))

@@ -143,6 +143,7 @@ def test_series_keep_their_own_partitions(spark):
     """Small partitions of series aren't merged: sorted, they'd take far more memory than their compressed size tells."""
     hours = [(f"city{n}", "pm25", "s", "observed", UG, at(h), float(h)) for n in range(40) for h in range(3)]
     hourly = spark.createDataFrame(hours, "city_key string, pollutant string, source_name string, source_type string, unit string, observed_hour_utc timestamp, concentration double")
+    readings = hourly.withColumns({"station_id": F.upper("city_key"), "flagged": F.col("concentration") > 90, "observed_at_utc": F.col("observed_hour_utc")})
     wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for rows in (quality.check_nowcast(index.nowcast(index.hourly_spine(hourly))),):
+    for rows in (quality.check_nowcast(index.nowcast(index.hourly_spine(hourly))), spells.station_quality(readings)):
         assert rows.rdd.getNumPartitions() == wanted > 1
