@@ -124,14 +124,16 @@ def worst_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.worst_first(current(spark, data_dir), "pm25")
 
 
-def verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.verify_forecast(staged_air_forecast(spark, data_dir), city_hours(spark, data_dir), D.AS_OF,
-                             D.VERIFICATION_CUTOFF_HOURS)
+def verification(spark: SparkSession, data_dir: str, hourly: DataFrame | None = None) -> DataFrame:
+    """All vintages against the observed city hours; ``hourly`` has them if they are stored already."""
+    hourly = city_hours(spark, data_dir) if hourly is None else hourly
+    return V.verify_forecast(staged_air_forecast(spark, data_dir), hourly, D.AS_OF, D.VERIFICATION_CUTOFF_HOURS)
 
 
-def analysis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.pair_with_analysis(staged_air_forecast(spark, data_dir), city_hours(spark, data_dir), D.AS_OF,
-                                D.VERIFICATION_CUTOFF_HOURS)
+def analysis_pairs(spark: SparkSession, data_dir: str, hourly: DataFrame | None = None) -> DataFrame:
+    """All vintages against the modeled city hours; ``hourly`` has them if they are stored already."""
+    hourly = city_hours(spark, data_dir) if hourly is None else hourly
+    return V.pair_with_analysis(staged_air_forecast(spark, data_dir), hourly, D.AS_OF, D.VERIFICATION_CUTOFF_HOURS)
 
 
 def verify_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once and read back from a new folder under the shared checkpoint folder.
+
+    For what several branches of a job read; planned anew in each, it would be computed as often.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_table(df: DataFrame, path: str, fmt: str) -> None:
     """CSV with a header, or JSON lines with ISO timestamps and explicit nulls."""
     writer = df.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

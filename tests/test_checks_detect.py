@@ -8,6 +8,8 @@ one case that must fire and one neighbour that must not.
 import datetime as dt
 
 from airlens.operators import quality as Q
+from airlens.plans import quality as checks
+from airlens.sources.tables import schema_of
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 3, 1, 0, 0, tzinfo=UTC)
@@ -153,3 +155,17 @@ def test_check_flag_exclusion_flags_wrong_and_unsupported_means(spark):
     )
     got = reasons(Q.check_flag_exclusion(measurements, hourly), "observed_hour_utc")
     assert got == [(naive(1),), (naive(2),)]
+
+
+def test_verification_checks_compute_the_city_hours_once(spark, tmp_path):
+    """What the rules of a check share is stored, so none of them goes back to the readings; sound pairs break no rule."""
+    readings = [("hue", "st", None, 1, "pm25", "ug/m3", h(n), 10.0 + n, False, None, None, None, None, "s", kind, h(9))
+                for n in range(4) for kind in ("observed", "modeled")]
+    forecasts = [("hue", "46", h(0), h(n), "pm25", 12.0, "ug/m3", 1.0, 1.0, "f", "forecast", None) for n in range(8)]
+    tables = {"air_quality_hourly": readings, "air_quality_forecast_hourly": forecasts, "weather_hourly": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schema_of(name)).write.parquet(f"{tmp_path}/{name}.parquet")
+    for check in (checks.check_verification,):
+        found = check(spark, str(tmp_path))
+        assert found.inputFiles() and not any("air_quality_hourly" in path for path in found.inputFiles())
+        assert found.count() == 0
