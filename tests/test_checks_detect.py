@@ -165,7 +165,7 @@ def test_verification_checks_compute_the_city_hours_once(spark, tmp_path):
     tables = {"air_quality_hourly": readings, "air_quality_forecast_hourly": forecasts, "weather_hourly": []}
     for name, rows in tables.items():
         spark.createDataFrame(rows, schema_of(name)).write.parquet(f"{tmp_path}/{name}.parquet")
-    for check in (checks.check_verification,):
+    for check in (checks.check_verification, checks.check_sample_gate):
         found = check(spark, str(tmp_path))
         assert found.inputFiles() and not any("air_quality_hourly" in path for path in found.inputFiles())
         assert found.count() == 0
