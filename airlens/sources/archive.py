@@ -84,9 +84,13 @@ KEY_IN_PATH = r"(raw/[^/]+/city=[^/]+/ingestion_date=[^/]+/run_id=[^/]+)/[^/]+$"
 
 
 def _folders(root: str, sources: Iterable[str] | None, days: Iterable[dt.date | str] | None) -> str:
-    """Pattern of the folders that hold the envelopes of the sources and days; None stands for all."""
+    """Pattern of the folders that hold the envelopes of the sources and days; None stands for all.
+
+    Spark lists the folders of a pattern one task each.  For all days it is given the sources, and a task lists a city.
+    """
     one_of = lambda values: "*" if values is None else "{" + ",".join(sorted(set(map(str, values)))) + "}"
-    return f"{root.rstrip('/')}/raw/{one_of(sources)}/city=*/ingestion_date={one_of(days)}"
+    source = f"{root.rstrip('/')}/raw/{one_of(sources)}"
+    return source if days is None else f"{source}/city=*/ingestion_date={one_of(days)}"
 
 
 def write_archive(envelopes: DataFrame, root: str) -> int:

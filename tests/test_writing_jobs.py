@@ -201,6 +201,20 @@ def test_archive_writes_each_key_once(spark, sf001, tmp_path):
     assert sum(part.count() for part in parts) == len(first)
 
 
+def test_whole_archive_is_listed_by_city(spark, tmp_path):
+    """Reading all days takes no task for each day of a city; the payloads are made up."""
+    days = [(f"city{n}", f"2025-01-0{day}") for n in range(40) for day in (1, 2)]
+    rows = [(f"{city} {day}", {"source": "one", "city_key": city, "ingestion_timestamp_utc": f"{day}T00:00:00Z"}, f"text {city} {day}") for city, day in days]
+    refresh.run_archive(spark, spark.createDataFrame(rows, schema_of("raw_payloads")), str(tmp_path))
+    spark.sparkContext.setJobGroup("listing", "List the archive")
+    stored = read_archive(spark, str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("tests", "")
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) < len(days)
+    assert sorted(row.response for row in stored.collect()) == sorted(f"text {city} {day}" for city, day in days)
+
+
 def test_archive_reads_only_the_chosen_folders(spark, tmp_path):
     """Odd responses come back unchanged; all payloads are made up for this test."""
     texts = ['{"a": 1}', "no json \u2028\r\n\t \\ \"x\" ", "", "Hà Nội 😀"]
