@@ -195,11 +195,12 @@ def aqi_daily(nowcast_df: DataFrame, breakpoints: dict | None = None) -> DataFra
     day = business_date("observed_hour_utc")
     conc = F.col("concentration")
     daily = nowcast_df.groupBy("city_key", "source_name", "source_type", day.alias("data_date_vn")).agg(
-        F.avg(F.when(_is("pm25"), conc)).alias("pm25_mean_24h"),
-        F.avg(F.when(_is("pm10"), conc)).alias("pm10_mean_24h"),
+        # Nine digits: a mean at exactly half an index point must not fall below it by the order of summing.
+        F.round(F.avg(F.when(_is("pm25"), conc)), 9).alias("pm25_mean_24h"),
+        F.round(F.avg(F.when(_is("pm10"), conc)), 9).alias("pm10_mean_24h"),
         F.max(F.when(_is("no2"), conc)).alias("no2_max_1h"),
         F.max(F.when(_is("o3"), conc)).alias("o3_max_1h"),
-        F.max(F.when(_is("o3") & (F.col("mean_8h") <= OZONE_8H_CEILING), F.col("mean_8h"))).alias("o3_max_8h"),
+        F.round(F.max(F.when(_is("o3") & (F.col("mean_8h") <= OZONE_8H_CEILING), F.col("mean_8h"))), 9).alias("o3_max_8h"),
         F.count_if(_is("pm25") & conc.isNotNull()).cast("bigint").alias("pm25_hours"),
         F.count_if(_is("pm10") & conc.isNotNull()).cast("bigint").alias("pm10_hours"),
     )
