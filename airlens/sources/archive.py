@@ -4,21 +4,27 @@ An identity is (source, city, ingestion date, sanitised run id, digest of the
 response).  The digest covers the response text only, so re-archiving the same
 response under a retry gets the same identity and is reported as reused.
 
-The identity is also the place: an envelope lies at ``<root>/<archive_key>``, a folder that Spark writes as a whole.
+The identity is also the place: an envelope lies at ``<root>/<archive_key>``, a folder with one file.
 Readers name the sources and days they want, and no other folder is listed or opened.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+import os
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlens.operators.ordering import by_series
 from airlens.session import checkpoint_root
 from airlens.sources.payloads import parse_instant
-from airlens.sources.tables import any_path, schema_of
+from airlens.sources.tables import any_path, mounted_path, schema_of
 
 PARTITION_VALUE = r"^[a-z0-9][a-z0-9_-]*$"
 DIGEST_LENGTH = 12
@@ -93,12 +99,39 @@ def _folders(root: str, sources: Iterable[str] | None, days: Iterable[dt.date |
     return source if days is None else f"{source}/city=*/ingestion_date={one_of(days)}"
 
 
+def _write_files(envelopes: DataFrame, folder: str) -> int:
+    """Write each envelope as a JSON line below a folder that all tasks have mounted; returns how many were written.
+
+    A file gets its name when it is complete, so a task that fails or runs twice leaves no part of one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("archive_key").to_pylist(), batch.column("line").cast(pa.binary()).to_pylist(), strict=True))
+        written = 0
+        for key, lines in groupby(rows, itemgetter(0)):
+            place = os.path.join(folder, key)
+            os.makedirs(place, exist_ok=True)
+            unfinished = os.path.join(place, f".{uuid.uuid4().hex}")
+            with open(unfinished, "xb") as file:
+                for _, line in lines:
+                    file.write(line + b"\n")
+                    written += 1
+            os.replace(unfinished, os.path.join(place, "part-00000.json"))
+        yield pa.record_batch([pa.array([written], pa.int64())], names=["written"])
+
+    lines = envelopes.select("archive_key", F.to_json(F.struct("metadata", "response")).alias("line"))
+    counts = by_series(lines, ["archive_key"]).sortWithinPartitions("archive_key").mapInArrow(run, "written long")
+    return counts.agg(F.coalesce(F.sum("written"), F.lit(0))).first()[0]
+
+
 def write_archive(envelopes: DataFrame, root: str) -> int:
     """Store each envelope once at its archive key; returns how many were new.
 
     Keys that are already there are known by their folders' names, so stored envelopes are neither opened nor written
-    again.  Spark moves finished folders into place when a write succeeds; after a failure, the next run adds what is
-    missing.  One writer at a time.
+    again.  After a failure, the next run adds what is missing.  One writer at a time.
+
+    On a mounted file system the tasks write the files themselves: Spark's writer starts several processes there to set
+    the permissions of each file, which takes far longer than writing it.  Elsewhere Spark moves finished folders into place.
     """
     spark = envelopes.sparkSession
     checkpoint_root(spark)
@@ -109,6 +142,8 @@ def write_archive(envelopes: DataFrame, root: str) -> int:
     if groups and any_path(spark, stored):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stored)
         new = new.join(files.select(F.regexp_extract("path", KEY_IN_PATH, 1).alias("archive_key")), "archive_key", "left_anti")
+    if folder := mounted_path(spark, root):
+        return _write_files(new, folder)
     new = new.select("source", F.col("city_key").alias("city"), "ingestion_date", F.regexp_extract("archive_key", "run_id=(.*)", 1).alias("run_id"), "metadata", "response").checkpoint()
     for source in sources:
         rows = new.where(F.col("source") == source).drop("source")

@@ -201,6 +201,17 @@ def test_archive_writes_each_key_once(spark, sf001, tmp_path):
     assert sum(part.count() for part in parts) == len(first)
 
 
+def test_archive_takes_no_job_for_each_source(spark, tmp_path):
+    """All envelopes are written in one pass; the payloads are made up."""
+    rows = [(f"{n}", {"source": f"source{n}", "city_key": "hue", "ingestion_timestamp_utc": "2025-01-01T00:00:00Z"}, f"text {n}") for n in range(20)]
+    spark.sparkContext.setJobGroup("archiving", "Write the archive")
+    refresh.run_archive(spark, spark.createDataFrame(rows, schema_of("raw_payloads")), str(tmp_path))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("archiving")
+    spark.sparkContext.setJobGroup("tests", "")
+    assert len(jobs) < len(rows)
+    assert sorted(row.response for row in read_archive(spark, str(tmp_path)).collect()) == sorted(row[2] for row in rows)
+
+
 def test_whole_archive_is_listed_by_city(spark, tmp_path):
     """Reading all days takes no task for each day of a city; the payloads are made up."""
     days = [(f"city{n}", f"2025-01-0{day}") for n in range(40) for day in (1, 2)]
