@@ -16,6 +16,7 @@ from airlens.plans import refresh
 from airlens.plans.forecast import serve
 from airlens.sources import payloads as PL
 from airlens.sources.archive import read_archive
+from airlens.sources.sinks import FILES, merge_by_key
 from airlens.sources.tables import Tables, schema_of
 
 
@@ -212,6 +213,24 @@ def test_archive_takes_no_job_for_each_source(spark, tmp_path):
     assert sorted(row.response for row in read_archive(spark, str(tmp_path)).collect()) == sorted(row[2] for row in rows)
 
 
+def test_upserted_rows_lie_as_their_files_need_them(spark, tmp_path):
+    """A day's rows come out of the merge in few partitions, so that writing them takes no second shuffle."""
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(4000).selectExpr("concat('city', id % 40) AS city", "id AS hour", "id % 3 AS day", "id AS version")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        merged = merge_by_key(rows.union(rows), str(tmp_path / "table"), ["city", "hour"], ["version"], "day")
+        spread = merged.select("day", F.spark_partition_id().alias("at")).distinct().groupBy("day").agg(F.count("at").alias("n")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(spread) == 3 and all(row.n <= FILES for row in spread)
+    assert all(len(list(day.glob("part-*"))) <= FILES for day in (tmp_path / "table").glob("day=*"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 4000
+
+
 def test_whole_archive_is_listed_by_city(spark, tmp_path):
     """Reading all days takes no task for each day of a city; the payloads are made up."""
     days = [(f"city{n}", f"2025-01-0{day}") for n in range(40) for day in (1, 2)]
