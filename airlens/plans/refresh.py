@@ -74,7 +74,7 @@ def run_history_refresh(spark: SparkSession, data_dir: str, warehouse: str) -> B
     weather = _store(S.stage_weather(t.weather_hourly), paths["stage_weather"])
     _store(S.stage_station_model(t.air_quality_at_station_hourly), paths["stage_station_model"])
     runs = _store(S.stage_runs(t.pipeline_runs), paths["stage_runs"])
-    hourly = _store(H.city_hourly(measurements, weather), paths["city_hourly"])
+    hourly = _store(H.city_hourly(H.by_city_hour(measurements), H.by_city_hour(weather)), paths["city_hourly"])
     nowcast = _store(X.nowcast(X.hourly_spine(hourly)), paths["nowcast"])
     hourly_index = _store(X.aqi_hourly(nowcast), paths["aqi_hourly"])
     daily_index = _store(X.aqi_daily(nowcast), paths["aqi_daily"])

@@ -231,6 +231,15 @@ def test_upserted_rows_lie_as_their_files_need_them(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 4000
 
 
+def test_stored_readings_are_shuffled_once_for_city_hours(spark, sf0001, tmp_path):
+    t, stored = Tables(spark, sf0001), []
+    for name, rows in (("air", S.stage_measurements(t.air_quality_hourly)), ("weather", S.stage_weather(t.weather_hourly))):
+        rows.write.parquet(str(tmp_path / name))
+        stored.append(hist.H.by_city_hour(spark.read.parquet(str(tmp_path / name))))
+    plan = hist.H.city_hourly(*stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == len(stored)
+
+
 def test_whole_archive_is_listed_by_city(spark, tmp_path):
     """Reading all days takes no task for each day of a city; the payloads are made up."""
     days = [(f"city{n}", f"2025-01-0{day}") for n in range(40) for day in (1, 2)]
